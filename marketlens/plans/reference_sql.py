@@ -21,7 +21,10 @@ def _read(name: str) -> str:
 def reference_sql(name: str) -> str:
     """The complete reference statement of query ``name``."""
     model = _read("model").strip().rstrip(",")
-    body = _read(name).strip().rstrip(";")
+    lines = _read(name).strip().rstrip(";").splitlines()
+    while lines and lines[0].lstrip().startswith("--"):
+        lines.pop(0)
+    body = "\n".join(lines).strip()
     if body[:4].upper() == "WITH":
         return f"WITH {model},\n{body[4:].lstrip()}"
     return f"WITH {model}\n{body}"
