@@ -64,8 +64,12 @@ def edge_frame(df: DataFrame, edge_type: str, start: str, end: str, src_name: st
     )
 
 
+# Values keep their leading and trailing spaces (brands and providers may carry them).
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_graph_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").option("header", "true").option("escapeQuotes", "true").csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).option("escapeQuotes", "true").csv(path)
 
 
 def load_graph_csv(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, str]]:
@@ -75,7 +79,7 @@ def load_graph_csv(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str,
     edge ends as ``src`` and ``dst``, as text, properties cast to their header types, and the
     marker information: kind ('node' or 'edge'), label or type, and end labels.
     """
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
     cols, info = [], {}
     for name in raw.columns:
         m = _MARKER.match(name)
