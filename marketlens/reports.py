@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from marketlens.model import ShopModel
 from marketlens.operators.graph import adjacency, connected_components, within_hops
 from marketlens.plans import approx as AP
+from marketlens import schemas
 from marketlens.plans import campaigns as C
+from marketlens.plans import document_shapes as DS
 from marketlens.plans import graph as G
 from marketlens.plans import jobs as J
 from marketlens.plans import learn as L
@@ -359,6 +361,12 @@ def documents_round_trip(spark, raw_dir):
     return J.documents_round_trip(spark, _model(spark, raw_dir), run_folder(spark, "documents_round_trip"))
 
 
+def document_shape_violations(spark, raw_dir):
+    """Write the document model, then validate every written document against its collection's shape."""
+    _, version = J.load_document_model(spark, _model(spark, raw_dir), run_folder(spark, "document_model"))
+    return DS.document_shape_violations(spark, {name: f"{version}/{name}" for name in schemas.DOCUMENTS})
+
+
 def graph_round_trip(spark, raw_dir):
     return J.graph_round_trip(spark, _model(spark, raw_dir), run_folder(spark, "graph_round_trip"))
 

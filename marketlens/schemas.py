@@ -142,3 +142,18 @@ DOCUMENTS = {
     "friends": FRIEND_DOCUMENT,
 }
 """The six document collections and their nested schemas."""
+
+# Fields each document must carry, per collection and nesting level ("" is the
+# document itself, "behaviors[]" an element of its behaviors array). Fields not
+# listed are optional; fields not declared in DOCUMENTS are not allowed.
+DOCUMENT_REQUIRED = {
+    "messages": {
+        "": ("message_id", "campaign_id", "message_type", "client_id", "channel", "sent_at", "created_at", "updated_at"),
+        "behaviors[]": ("type",),
+    },
+    "campaigns": {"": ("id", "campaign_type", "channel")},
+    "products": {"": ("product_pk", "product_id", "category_id")},
+    "events": {"": ("event_time", "event_type", "product_pk", "user_id", "user_session", "price")},
+    "users": {"": ("user_id",), "devices[]": ("client_id", "user_device_id")},
+    "friends": {"": ("friend1", "friend2")},
+}

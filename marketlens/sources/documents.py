@@ -31,8 +31,3 @@ def read_documents(spark: SparkSession, path: str, schema: T.StructType) -> Data
         .option("mode", "FAILFAST")
         .json(path)
     )
-
-
-def document_field_report(spark: SparkSession, path: str) -> DataFrame:
-    """The raw JSON lines of a written collection, for shape validation."""
-    return spark.read.text(path)
