@@ -4,6 +4,12 @@
 lazily built DataFrame. Nothing is computed until an action runs; Catalyst then
 plans the whole chain, prunes columns down to the Parquet scan and pushes
 filters into it. Tables used by several queries are built once per model object.
+
+The small dimension tables that most questions join several times (message
+templates and kept campaigns, whose size follows the campaign catalogue, not
+the number of sends) are written once to the session's shared checkpoint
+folder. Every later use reads that copy instead of re-aggregating the raw
+sends, and the copy survives the loss of any executor.
 """
 
 from __future__ import annotations
@@ -14,9 +20,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import documents as D
 from marketlens.plans import relational as R
+from marketlens.session import checkpoint_root, run_folder
+from marketlens.sources.publish import read_parquet, write_parquet
 from marketlens.sources.raw import read_raw
 
 
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared checkpoint folder and read back.
+
+    One job computes it (a reliable RDD checkpoint would compute it twice);
+    readers then see a plain file scan with no lineage behind it. Left lazy
+    when the session names no checkpoint folder.
+    """
+    spark = df.sparkSession
+    try:
+        checkpoint_root(spark)
+    except RuntimeError:
+        return df
+    path = run_folder(spark, f"materialized/{name}")
+    write_parquet(df, path)
+    return read_parquet(spark, path)
+
+
 class ShopModel:
     """Raw inputs and the relational, document and graph tables derived from them."""
 
@@ -46,7 +71,7 @@ class ShopModel:
     # relational model
     @cached_property
     def message_templates(self) -> DataFrame:
-        return R.message_templates(self.messages)
+        return materialized(R.message_templates(self.messages), "message_templates")
 
     @cached_property
     def message_sent(self) -> DataFrame:
@@ -58,7 +83,7 @@ class ShopModel:
 
     @cached_property
     def kept_campaigns(self) -> DataFrame:
-        return R.kept_campaigns(self.campaigns)
+        return materialized(R.kept_campaigns(self.campaigns), "kept_campaigns")
 
     @cached_property
     def campaign_table(self) -> DataFrame:

@@ -16,10 +16,11 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     column order or extra columns reads the same. A cast that is already of
     the right type is free; a value that does not fit becomes null (try_cast).
     """
+    stored = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for field in schema.fields:
-        if field.name in df.columns:
-            src = df.schema[field.name].dataType
+        if field.name in stored:
+            src = stored[field.name]
             col = F.col(field.name)
             cols.append((col if src == field.dataType else col.try_cast(field.dataType)).alias(field.name))
         else:
