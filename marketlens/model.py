@@ -5,9 +5,10 @@ lazily built DataFrame. Nothing is computed until an action runs; Catalyst then
 plans the whole chain, prunes columns down to the Parquet scan and pushes
 filters into it. Tables used by several queries are built once per model object.
 
-The small dimension tables that most questions join several times (message
-templates and kept campaigns, whose size follows the campaign catalogue, not
-the number of sends) are written once to the session's shared checkpoint
+The dimension tables that most questions join several times (message
+templates and kept campaigns, whose size follows the campaign catalogue, and
+products and product variants, whose size follows the product catalogue; none
+grows with the number of sends or shop events) are written once to the session's shared checkpoint
 folder. Every later use reads that copy instead of re-aggregating the raw
 sends, and the copy survives the loss of any executor.
 """
@@ -103,11 +104,11 @@ class ShopModel:
 
     @cached_property
     def relational_products(self) -> DataFrame:
-        return R.relational_products(self.shop_events)
+        return materialized(R.relational_products(self.shop_events), "relational_products")
 
     @cached_property
     def product_variants(self) -> DataFrame:
-        return R.product_variants(self.shop_events)
+        return materialized(R.product_variants(self.shop_events), "product_variants")
 
     @cached_property
     def product_cards(self) -> DataFrame:

@@ -12,7 +12,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.model import ShopModel
+from marketlens.model import ShopModel, materialized
 from marketlens.operators.graph import adjacency, connected_components, within_hops
 from marketlens.plans import approx as AP
 from marketlens import schemas
@@ -327,9 +327,22 @@ def type_violations(spark, raw_dir):
     return Q.type_violations(_model(spark, raw_dir))
 
 
+# Model tables that several checks read and that take several shuffles to build.
+AUDIT_WRITTEN = ("events",)
+
+
 def data_quality_audit(spark, raw_dir, action: str = "warn"):
-    """The audit report, also written as a table in a fresh run folder."""
-    report = Q.data_quality_audit(_model(spark, raw_dir), action)
+    """The audit report, also written as a table in a fresh run folder.
+
+    Each check reads its tables several times (once per key, reference and
+    not-null rule), so the events table is written once first and the checks
+    read the written copy instead of rebuilding it from the raw inputs.
+    """
+    model = _model(spark, raw_dir)
+    tables = model.relational_tables()
+    for name in AUDIT_WRITTEN:
+        tables[name] = materialized(tables[name], f"audit_{name}")
+    report = Q.data_quality_audit(model, action, tables=tables)
     path = f"{run_folder(spark, 'data_quality_audit')}/report"
     report.write.parquet(path)
     return spark.read.parquet(path)
