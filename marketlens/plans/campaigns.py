@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.functions.scalar import percent, repair_uuid, user_from_client
-from marketlens.model import ShopModel
+from marketlens.model import ShopModel, materialized
 from marketlens.operators.graph import adjacency
 
 DEFAULT_AS_OF = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
@@ -134,42 +134,65 @@ def campaign_effectiveness(
     ``corrected`` every match is on (campaign_id, campaign_type) and friendship
     is read in both directions.
     """
-    audience = _audience(model)
-    interactions = attributed_interactions(model, days, as_of)
+    key = ["campaign_id", "campaign_type"]
+    audience = _audience(model).withColumn("user_id", user_from_client("client_id"))
+    # Credited behaviours are the result of the large sends-behaviours join and
+    # feed engagement, purchasers and friend purchases; write them once.
+    interactions = materialized(attributed_interactions(model, days, as_of), "attributed_interactions")
     purchasers = purchasing_users(interactions)
-    users = audience.select("campaign_id", "campaign_type", user_from_client("client_id").alias("user_id")).where(
-        F.col("user_id").isNotNull()
-    ).distinct()
     engaged = interactions.where(F.col("interaction_type").isin("opened", "clicked"))
+    flag = F.lit(True)
     if not corrected:
-        engaged_keys = engaged.select("campaign_id", "client_id").distinct()
-        bought_keys = purchasers.select("campaign_id", "user_id").distinct()
+        engaged_keys = engaged.select("campaign_id", "client_id").distinct().withColumn("_engaged", flag)
+        bought_keys = purchasers.select("campaign_id", "user_id").distinct().withColumn("_bought", flag)
         social_keys = (
             friend_purchases(purchasers, model.friend_pairs)
             .select("campaign_id", F.col("friend_user_id").alias("user_id"))
             .distinct()
+            .withColumn("_social", flag)
+        )
+        flagged = (
+            audience.join(engaged_keys, ["campaign_id", "client_id"], "left")
+            .join(bought_keys, ["campaign_id", "user_id"], "left")
+            .join(social_keys, ["campaign_id", "user_id"], "left")
         )
-        eng = audience.join(engaged_keys, ["campaign_id", "client_id"], "left_semi")
-        bought = users.join(bought_keys, ["campaign_id", "user_id"], "left_semi")
-        social = users.join(social_keys, ["campaign_id", "user_id"], "left_semi")
+        social_part = {}
     else:
-        key = ["campaign_id", "campaign_type"]
-        engaged_keys = engaged.select(*key, "client_id").distinct()
-        eng = audience.join(engaged_keys, key + ["client_id"], "left_semi")
-        bought = users.join(purchasers, key + ["user_id"], "left_semi")
+        engaged_keys = engaged.select(*key, "client_id").distinct().withColumn("_engaged", flag)
+        bought_keys = purchasers.select(*key, "user_id").withColumn("_bought", flag)
+        flagged = (
+            audience.join(engaged_keys, key + ["client_id"], "left")
+            .join(bought_keys, key + ["user_id"], "left")
+            .withColumn("_social", F.lit(None).cast("boolean"))
+        )
+        # Every credited purchaser is a recipient of the campaign, so the users
+        # who bought are the purchasers themselves.
         adj = adjacency(model.friend_pairs).where(F.col("user_id") != F.col("friend_id"))
         with_friend = (
-            bought.join(adj, "user_id")
-            .join(bought.select(*key, F.col("user_id").alias("friend_id")), key + ["friend_id"], "left_semi")
+            purchasers.join(adj, "user_id")
+            .join(purchasers.select(*key, F.col("user_id").alias("friend_id")), key + ["friend_id"], "left_semi")
             .select(*key, "user_id")
             .distinct()
         )
-        social = with_friend
-    return _finish(
-        _count(audience).withColumnRenamed("n", "total_messages"),
-        {"clients_with_interaction": _count(eng), "users_purchased": _count(bought), "friends_who_also_purchased": _count(social)},
-        k,
+        social_part = {"friends_who_also_purchased": _count(with_friend)}
+    # One pass over the audience: per (campaign, user) first, so a campaign
+    # holding most sends is combined map-side before its single final row.
+    per_user = flagged.groupBy(*key, "user_id").agg(
+        F.count(F.lit(1)).alias("_clients"),
+        F.count_if(F.col("_engaged").isNotNull()).alias("_engaged"),
+        F.max(F.col("_bought").isNotNull()).alias("_bought"),
+        F.max(F.col("_social").isNotNull()).alias("_social"),
+    )
+    known = F.col("user_id").isNotNull()
+    totals = per_user.groupBy(*key).agg(
+        F.sum("_clients").alias("total_messages"),
+        F.sum("_engaged").alias("clients_with_interaction"),
+        F.count_if(known & F.col("_bought")).alias("users_purchased"),
+        F.count_if(known & F.col("_social")).alias("friends_who_also_purchased"),
     )
+    if social_part:
+        totals = totals.drop("friends_who_also_purchased")
+    return _finish(totals, social_part, k)
 
 
 def _has_behaviour(kind: str):
@@ -200,13 +223,17 @@ def social_conversion(model: ShopModel, k: int | None = DEFAULT_K, corrected: bo
         .where(F.col("bought"))
         .join(keys, key, "left_semi")
     )
+    # Purchased messages are a small share of all messages, and every count
+    # below reads them; write them once rather than rebuild the documents.
+    buyers = materialized(buyers, "social_conversion_buyers")
     buyer_users = buyers.select(*key, "user_id").where(F.col("user_id").isNotNull()).distinct()
     adj = adjacency(model.friend_pairs)
-    survivor_friends = (
+    survivor_friends = materialized(
         buyer_users.join(adj, "user_id")
         .join(buyer_users.select(*key, F.col("user_id").alias("friend_id")), key + ["friend_id"], "left_semi")
         .select(*key, "user_id", "friend_id")
-        .distinct()
+        .distinct(),
+        "social_conversion_friend_pairs",
     )
     survivor_users = survivor_friends.select(*key, "user_id").distinct()
     survivors = buyers.join(survivor_users, key + ["user_id"], "left_semi")
