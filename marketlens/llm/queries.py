@@ -10,6 +10,7 @@ from marketlens.llm.hilbert import hilbert_shards, text_rank
 from marketlens.llm.language import fit_languages, with_language
 from marketlens.llm.mixing import mix_sources, words_taken
 from marketlens.llm.quality_classifier import QualityModel, fit_quality, with_quality
+from marketlens.llm.quality_rules import language_references, measured_texts, with_verdicts
 from marketlens.llm.tables import documents, word_count, written
 
 
@@ -63,3 +64,9 @@ def metadata_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataF
     placed = hilbert_shards(facts, dimensions, shards, ties=["text_crc32", "doc_id"])
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "source", "lang")
+
+
+def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics and the verdict of the quality rules for every document."""
+    measured = measured_texts(documents(spark, folder).select("doc_id", "lang", "text"))
+    return with_verdicts(measured.drop("lang"), language_references(measured))
