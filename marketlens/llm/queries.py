@@ -3,15 +3,20 @@ parameters, to a whole table of ``folder`` and returns its result per row."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.hilbert import hilbert_shards, text_rank
 from marketlens.llm.language import fit_languages, with_language
 from marketlens.llm.mixing import mix_sources, words_taken
+from marketlens.llm.packing import pack_sources
 from marketlens.llm.quality_classifier import QualityModel, fit_quality, with_quality
 from marketlens.llm.quality_rules import language_references, measured_texts, with_verdicts
 from marketlens.llm.tables import documents, word_count, written
+from marketlens.llm.token_files import read_token_files, write_token_files
+from marketlens.llm.tokens import read_tokenizer
 
 
 def _fold(folds: int) -> Column:
@@ -70,3 +75,18 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics and the verdict of the quality rules for every document."""
     measured = measured_texts(documents(spark, folder).select("doc_id", "lang", "text"))
     return with_verdicts(measured.drop("lang"), language_references(measured))
+
+
+def _word_tokenizer() -> str:
+    """The word-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of all documents, packed into sequences of at most 2048 tokens."""
+    return pack_sources(documents(spark, folder), _word_tokenizer()).drop("ids")
+
+
+def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as read back from bit-packed token files."""
+    return read_token_files(write_token_files(documents(spark, folder), _word_tokenizer()))
