@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.hilbert import hilbert_shards, text_rank
 from marketlens.llm.language import fit_languages, with_language
 from marketlens.llm.mixing import mix_sources, words_taken
+from marketlens.llm.neighbours import nearest_neighbours
 from marketlens.llm.packing import pack_sources
 from marketlens.llm.quality_classifier import QualityModel, fit_quality, with_quality
 from marketlens.llm.quality_rules import language_references, measured_texts, with_verdicts
@@ -90,3 +91,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as read back from bit-packed token files."""
     return read_token_files(write_token_files(documents(spark, folder), _word_tokenizer()))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest rows to every twentieth row of ``embeddings``, by inner product."""
+    return nearest_neighbours(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
