@@ -15,7 +15,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import with_running_totals, written
+from marketlens.llm.tables import with_running_totals
+from marketlens.session import written_once
 
 
 def hilbert_index(cell: Sequence[int], bits: int) -> int:
@@ -66,7 +67,7 @@ def hilbert_shards(
     joined as a table.
     """
     spark = df.sparkSession
-    measured = written(df.withColumns({f"_dim_{name}": value.cast("double") for name, value in dimensions.items()}), "hilbert-rows")
+    measured = written_once(df.withColumns({f"_dim_{name}": value.cast("double") for name, value in dimensions.items()}), "hilbert-rows")
     shares = [step / (1 << bits) for step in range(1, 1 << bits)]
     summary = measured.agg(
         F.count(F.lit(1)).alias("rows"),

@@ -18,8 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import SPACE, WORD, let, with_running_totals, written
+from marketlens.llm.tables import SPACE, WORD, let, with_running_totals
 from marketlens.operators.joins import broadcast_if_small
+from marketlens.session import written_once
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
@@ -92,7 +93,7 @@ def _slots(sources: DataFrame, block_words: int, shard_slots: int) -> DataFrame:
         .withColumn("_after", F.sum("_quota").over(Window.orderBy("source_no")))
         .withColumn("_total", F.sum("_quota").over(Window.partitionBy()))
     )
-    plan = written(plan, "mixture-sources")
+    plan = written_once(plan, "mixture-sources")
     total = plan.agg(F.max("_total")).first()[0] or 0
     first_chance = F.ceil((F.col("_after") - F.col("_quota")) / F.col("_total") * CHANCES)
     end_chance = F.ceil(F.col("_after") / F.col("_total") * CHANCES)
@@ -107,7 +108,7 @@ def _slots(sources: DataFrame, block_words: int, shard_slots: int) -> DataFrame:
     )
     counts = drawn.groupBy("source_no", "shard").agg(F.count(F.lit(1)).alias("_drawn"))
     earlier = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    counts = written(counts.withColumn("_before", F.coalesce(F.sum("_drawn").over(earlier), F.lit(0))), "mixture-draws")
+    counts = written_once(counts.withColumn("_before", F.coalesce(F.sum("_drawn").over(earlier), F.lit(0))), "mixture-draws")
     in_shard = F.row_number().over(Window.partitionBy("source_no", "shard").orderBy("slot")) - 1
     numbered = (
         drawn.withColumn("_in_shard", in_shard)
@@ -122,7 +123,7 @@ def _slots(sources: DataFrame, block_words: int, shard_slots: int) -> DataFrame:
     by_source = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
     balance = balance.withColumn("_excess_before", F.coalesce(F.sum(F.greatest("_excess", F.lit(0))).over(by_source), F.lit(0)))
     balance = balance.withColumn("_lack_before", F.coalesce(F.sum(F.greatest(-F.col("_excess"), F.lit(0))).over(by_source), F.lit(0)))
-    balance = written(balance, "mixture-balance")
+    balance = written_once(balance, "mixture-balance")
     missing = balance.where("_excess < 0").select(
         F.posexplode(F.sequence(F.col("_quota") + F.col("_excess"), F.col("_quota") - 1)).alias("_i", "_turn"),
         "source_no",
@@ -162,8 +163,8 @@ def mix_sources(
     rows = docs.withColumn("_order", F.xxhash64("doc_id", "size"))
     rows = with_running_totals(rows, ["source", "_order", "doc_id", "size"], {"at": "size"}, "mixture-rows")
     stats = rows.groupBy("source").agg(F.sum("size").cast("long").alias("source_size"), F.min("at").alias("_start"))
-    stats = written(stats, "mixture-sizes")
-    sources = written(source_targets(stats.drop("_start"), weights, max_repeats), "mixture-targets")
+    stats = written_once(stats, "mixture-sizes")
+    sources = written_once(source_targets(stats.drop("_start"), weights, max_repeats), "mixture-targets")
     starts = stats.select(F.col("source").alias("_source"), "_start").join(sources, F.col("_source").eqNullSafe(F.col("source")))
     starts = broadcast_if_small(starts.select("_source", "_start", "source_no"))
     rows = rows.join(starts, F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "_order")

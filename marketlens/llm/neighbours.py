@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import written
+from marketlens.session import written_once
 
 TREES = 6
 SAMPLE_ROWS = 20_000
@@ -148,7 +148,7 @@ def nearest_neighbours(
     by_vector = Window.partitionBy("embedding").orderBy("vec_id")
     smallest = rows.distinct().withColumn("_n", F.row_number().over(by_vector)).where(F.col("_n") <= neighbours + 1)
     distinct = smallest.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
-    distinct = written(distinct, "distinct-vectors")
+    distinct = written_once(distinct, "distinct-vectors")
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x))
     count, longest = distinct.agg(F.count(F.lit(1)), F.max(length)).first()
     result = "rep long, vec_id long, score double"
@@ -173,11 +173,11 @@ def nearest_neighbours(
                 yield batch.assign(leaf=forest.value.search(_vectors(batch["embedding"]), forest.value.probes))
 
     queries = rows.where(is_query).distinct()
-    reps = written(queries.groupBy("embedding").agg(F.min("vec_id").alias("rep")), "query-vectors")
+    reps = written_once(queries.groupBy("embedding").agg(F.min("vec_id").alias("rep")), "query-vectors")
     indexed = distinct.mapInPandas(index, "embedding array<double>, ids array<long>, leaf array<long>")
-    indexed = written(indexed.withColumn("leaf", F.explode("leaf")), "indexed-vectors")
+    indexed = written_once(indexed.withColumn("leaf", F.explode("leaf")), "indexed-vectors")
     probes = reps.mapInPandas(probe, "embedding array<double>, rep long, leaf array<long>")
-    probes = written(probes.withColumn("leaf", F.explode("leaf")), "query-leaves")
+    probes = written_once(probes.withColumn("leaf", F.explode("leaf")), "query-leaves")
     # A leaf with many rows or queries is compared in blocks: each row block meets each query block.
     blocks = lambda df, name: df.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias(name))
     sizes = F.broadcast(blocks(indexed, "_row_blocks").join(blocks(probes, "_query_blocks"), "leaf"))

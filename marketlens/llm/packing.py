@@ -20,9 +20,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import small_batches, written
+from marketlens.llm.tables import small_batches
 from marketlens.llm.tokens import word_encoder
 from marketlens.operators.joins import broadcast_if_small
+from marketlens.session import written_once
 
 SEQUENCE_TOKENS = 2048
 #: Rounds, each of about one sequence, that one task packs together.
@@ -62,7 +63,7 @@ def tokenized(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
             )
 
     schema = "doc_id long, source string, part int, before long, tokens long, ids binary"
-    return written(docs.select("doc_id", "source", "text").mapInPandas(encode, schema), "tokens")
+    return written_once(docs.select("doc_id", "source", "text").mapInPandas(encode, schema), "tokens")
 
 
 def _pack(dtype: np.dtype, sequence_tokens: int, ids_per_range: int):
@@ -106,7 +107,7 @@ def pack_sources(
     dtype = np.dtype("<u2" if word_encoder(definition).vocabulary <= 1 << 16 else "<u4")
     tokens = tokenized(docs, definition, end_id)
     name = F.struct("source")
-    sums = written(tokens.groupBy("source", "part").agg(F.sum("tokens").alias("n")), "queue-parts")
+    sums = written_once(tokens.groupBy("source", "part").agg(F.sum("tokens").alias("n")), "queue-parts")
     totals = sums.groupBy("source").agg(F.sum("n").alias("total"))
     everything = sums.agg(F.sum("n")).first()[0] or 1
     quantum = F.col("total") / F.lit(float(everything)) * sequence_tokens

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import SPACE, let, written
+from marketlens.llm.tables import SPACE, let
+from marketlens.session import written_once
 
 SYMBOLS = "#*$%&|<>"
 ASCII_SPACE = " \t\n\x0b\x0c\r"
@@ -132,7 +133,7 @@ def measured_texts(docs: DataFrame) -> DataFrame:
     capitals, letters = F.col("_found.capitals"), F.col("_found.letters")
     classes = F.array(capitals, letters - capitals, F.greatest(F.col("word_chars").cast("int") - letters, F.lit(0)))
     found = found.withColumn("classes", classes).withColumn("short_words", F.col("_found.short_words"))
-    return written(found.drop("text", "_found"), "text-measures")
+    return written_once(found.drop("text", "_found"), "text-measures")
 
 
 def language_references(measured: DataFrame, max_languages: int = 32) -> list[LanguageReference]:

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from marketlens.llm.hilbert import hilbert_shards, text_rank
 from marketlens.llm.language import fit_languages, with_language
 from marketlens.llm.mixing import mix_sources, words_taken
+from marketlens.llm.near_duplicates import near_duplicates
 from marketlens.llm.neighbours import nearest_neighbours
 from marketlens.llm.packing import pack_sources
 from marketlens.llm.quality_classifier import QualityModel, fit_quality, with_quality
 from marketlens.llm.quality_rules import language_references, measured_texts, with_verdicts
-from marketlens.llm.tables import documents, word_count, written
+from marketlens.llm.tables import documents, word_count
 from marketlens.llm.token_files import read_token_files, write_token_files
 from marketlens.llm.tokens import read_tokenizer
+from marketlens.session import written_once
 
 
 def _fold(folds: int) -> Column:
@@ -48,7 +50,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources to their target weights takes from every document."""
     sized = documents(spark, folder).select("doc_id", "source", word_count("text").alias("size"))
-    mixed = words_taken(mix_sources(written(sized, "word-counts")))
+    mixed = words_taken(mix_sources(written_once(sized, "word-counts")))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
@@ -96,3 +98,8 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest rows to every twentieth row of ``embeddings``, by inner product."""
     return nearest_neighbours(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document: 3-word shingles that are 85 percent alike."""
+    return near_duplicates(documents(spark, folder), shingle_words=3, percent=85)

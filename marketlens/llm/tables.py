@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.session import run_folder
+from marketlens.session import written_once
 
 #: A word: a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -32,17 +32,6 @@ def small_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", TEXT_BATCH_BYTES)
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` computed once, written under the shared checkpoint folder and read back.
-
-    The copy cuts the lineage: a lost executor costs the tasks it ran, not the
-    steps behind the table.
-    """
-    path = run_folder(df.sparkSession, f"llm/{name}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def word_count(text: Column | str) -> Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(F.col(text) if isinstance(text, str) else text, F.lit(WORD)), F.lit(0)).cast("long")
@@ -63,7 +52,7 @@ def with_running_totals(df: DataFrame, order: Sequence[str], totals: dict[str, s
     only thing that one task sees whole. ``order`` should be nearly unique, so
     that a frequent leading value is spread over many partitions.
     """
-    placed = written(
+    placed = written_once(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}),

@@ -24,9 +24,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import small_batches, written
+from marketlens.llm.tables import small_batches
 from marketlens.llm.tokens import word_encoder
-from marketlens.session import run_folder
+from marketlens.session import run_folder, written_once
 
 MAGIC = b"TOKBITS1"
 HEADER = struct.Struct("<QQIIQ")
@@ -187,7 +187,7 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int = 1, file_ch
 
     encoded = docs.mapInPandas(encode, "file_no int, doc_id long, ids binary")
     in_order = encoded.repartition(len(cuts) + 1, "file_no").sortWithinPartitions("file_no", "doc_id", "ids")
-    manifest = written(in_order.mapInPandas(write, "file_no int, path string, documents long, tokens long"), "token-manifest")
+    manifest = written_once(in_order.mapInPandas(write, "file_no int, path string, documents long, tokens long"), "token-manifest")
     earlier = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
     return manifest.withColumn("first", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)))
 
