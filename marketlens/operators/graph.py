@@ -2,7 +2,7 @@
 breadth-first traversal and connected components.
 
 Traversals are iterated equi-joins; each round's frontier is a DataFrame, and
-long loops cut their lineage by checkpointing to the session's shared
+long loops cut their lineage by writing each round under the session's shared
 checkpoint folder.
 """
 
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.session import written_once
+
 
 def adjacency(pairs: DataFrame, a: str = "friend1", b: str = "friend2") -> DataFrame:
     """Both directions of every stored pair as (user_id, friend_id); a self-pair gives one row.
@@ -45,33 +47,41 @@ def within_hops(adj: DataFrame, start: int, max_hops: int) -> DataFrame:
     return reached.where(F.col("hops") > 0)
 
 
-def connected_components(adj: DataFrame, max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
-    """Label every vertex with the smallest vertex id of its component.
+def _grown_stars(edges: DataFrame) -> DataFrame:
+    """Link the larger neighbours of every vertex to the smallest vertex of its neighbourhood."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.where(F.col("v") > F.col("u")).join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _hung_stars(edges: DataFrame) -> DataFrame:
+    """Link every vertex and its smaller neighbours to the smallest of them. Edges run from larger to smaller."""
+    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    siblings = edges.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where(F.col("u") != F.col("v"))
+    return siblings.unionByName(smallest.select("u", F.col("m").alias("v"))).distinct()
+
 
-    Min-label propagation with pointer jumping: each round a vertex takes the
-    smallest label among itself and its neighbours, then the label of its
-    label. Labels only decrease and always name a vertex of the same
-    component, so the fixed point is the component minimum; pointer jumping
-    cuts the number of rounds from the diameter to about its logarithm. Each
-    round is two equi-joins and an aggregation; the loop stops when no label
-    changed. Returns (vertex, component).
+def connected_components(adj: DataFrame) -> DataFrame:
+    """Label every vertex of ``adj`` (user_id, friend_id) with the smallest vertex id of its component.
+
+    Alternating star contraction: each round hangs neighbourhoods onto their
+    smallest vertex, first the larger neighbours and then the smaller ones,
+    until every component is one star around its minimum. The number of rounds
+    grows with the logarithm of the graph, whatever its diameter and the order
+    of the ids, and the loop ends only when a round changes no edge. Minima are
+    combined in the map tasks, so a vertex with very many neighbours is never
+    gathered in one place. Each round is written once to the shared checkpoint
+    folder and read from there. Returns (vertex, component).
     """
-    edges = adj.select(F.col("user_id").alias("u"), F.col("friend_id").alias("v")).where(F.col("u") != F.col("v"))
-    labels = adj.select(F.col("user_id").alias("vertex")).distinct().withColumn("label", F.col("vertex"))
-    for round_no in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("vertex", "u"), "u").select(
-            F.col("v").alias("vertex"), "label"
-        )
-        spread = labels.unionByName(offered).groupBy("vertex").agg(F.min("label").alias("label"))
-        jumped = (
-            spread.join(spread.select(F.col("vertex").alias("label"), F.col("label").alias("hop")), "label", "left")
-            .select("vertex", F.least("label", F.coalesce("hop", "label")).alias("label"))
-        )
-        if (round_no + 1) % checkpoint_every == 0:
-            jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "vertex").where(F.col("label") != F.col("old"))
-        done = changed.limit(1).count() == 0
-        labels = jumped
-        if done:
+    vertices = adj.select(F.col("user_id").alias("vertex")).union(adj.select("friend_id")).where("vertex IS NOT NULL").distinct()
+    larger, smaller = F.greatest("user_id", "friend_id").alias("u"), F.least("user_id", "friend_id").alias("v")
+    edges = adj.where(F.col("user_id") != F.col("friend_id")).select(larger, smaller).distinct()
+    edges, before = written_once(edges, "components"), None
+    while True:
+        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    return labels.select("vertex", F.col("label").alias("component"))
+        before = state
+        edges = written_once(_hung_stars(_grown_stars(edges)), "components")
+    stars = edges.select(F.col("u").alias("vertex"), F.col("v").alias("component"))
+    return vertices.join(stars, "vertex", "left").select("vertex", F.coalesce("component", "vertex").alias("component"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC times, adaptive planning with skew-join
 # splitting and partition coalescing, Arrow for the few pandas steps.
@@ -61,3 +61,14 @@ def new_run_id() -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/marketlens/{job}/{new_run_id()}"
+
+
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once, written under the shared checkpoint root and read back.
+
+    Readers see a plain file scan with no lineage behind it, which survives the
+    loss of any executor.
+    """
+    path = run_folder(df.sparkSession, f"materialized/{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
