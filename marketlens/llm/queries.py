@@ -14,6 +14,7 @@ from marketlens.llm.mixing import mix_sources, words_taken
 from marketlens.llm.near_duplicates import near_duplicates
 from marketlens.llm.neighbours import nearest_neighbours
 from marketlens.llm.packing import pack_sources
+from marketlens.llm.passages import without_repeated_passages
 from marketlens.llm.quality_classifier import QualityModel, fit_quality, with_quality
 from marketlens.llm.quality_rules import language_references, measured_texts, with_verdicts
 from marketlens.llm.tables import documents, word_count
@@ -103,3 +104,11 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document: 3-word shingles that are 85 percent alike."""
     return near_duplicates(documents(spark, folder), shingle_words=3, percent=85)
+
+
+def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier document holds."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    kept = F.sha2("kept_bytes", 256).alias("kept_sha256")
+    return without_repeated_passages(docs).select("doc_id", size, "n_removed", "n_spans", kept)
