@@ -156,7 +156,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     group of classes under one key is compared in blocks of bounded size, and a
     block passes on only the links that connect it.
     """
-    small_batches(docs.sparkSession)
+    spark = docs.sparkSession
+    small_batches(spark)
     docs = docs.select("doc_id", "text")
     schema = "doc_id long, n_shingles long, set_id binary, keys array<long>"
     rows = written_once(docs.mapInPandas(_sketches(shingle_words), schema), "signatures")
@@ -189,7 +190,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     compared = broadcast_if_small(members.select(F.col("class_id").alias("doc_id")).distinct())
     full_sets = docs.join(compared, "doc_id").mapInPandas(shingled, "class_id long, shingles binary")
     full_sets = written_once(full_sets.where(F.length("shingles") > 0), "shingle-sets")
-    together = meets.join(full_sets, "class_id").repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    together = meets.join(full_sets, "class_id").repartition(tasks, "key", "low", "high").sortWithinPartitions("key", "low", "high")
     links = written_once(together.mapInPandas(_compare(percent), "user_id long, friend_id long"), "links")
     components = connected_components(links).select(F.col("vertex").alias("class_id"), F.col("component").alias("_component"))
     components = classes.select("set_id", "class_id").join(components, "class_id", "left")
@@ -199,3 +201,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     return out.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
     )
+
+
+def one_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``groups``, the result of ``near_duplicates``, keeps.
+
+    Of rows that repeat a kept id, one stays; rows with a null id all stay.
+    """
+    dropped = broadcast_if_small(groups.where("NOT kept").select("doc_id").distinct())
+    repeated = groups.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
+    repeated = broadcast_if_small(written_once(repeated.select("doc_id"), "repeated-ids"))
+    kept = docs.join(dropped, "doc_id", "left_anti")
+    single = kept.join(repeated, "doc_id", "left_anti")
+    return single.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)

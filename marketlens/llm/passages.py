@@ -4,10 +4,12 @@ A byte goes if it lies in a string of ``length`` bytes that also starts in a
 document with a smaller id. To spread this over a cluster, every such string
 is owned by the smallest hash among its 16-byte substrings. That depends on
 the string alone, so equal strings have one owner wherever they occur, and the
-neighbouring strings of a text that share an owner form a run. Runs whose owner
-occurs in a single document hold no repetition and go no further. The distinct
-runs of the others are brought together by owner, a suffix array puts equal
-strings next to each other, and each string learns the smallest id it starts in.
+neighbouring strings of a text that share an owner form a run. A repeated string
+reaches beyond its owner by half of its other bytes on one side at least, so
+runs whose owner has the same flank in no other document hold no repetition and
+go no further. The distinct runs of the others are brought together by owner, a
+suffix array puts equal strings next to each other, and each string learns the
+smallest id it starts in.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from marketlens.session import written_once
 
 LENGTH = 50
 GRAM = 16
+ANY_FLANK = 0xFFFFFFFF
 #: Text whose runs meet in one bucket, in bytes.
 BUCKET_BYTES = 16_000_000
 #: Bytes that are sorted in one suffix array, unless a single owner has more.
@@ -35,83 +38,116 @@ ARRAY_BYTES = 24_000
 CROWDED = 2_000
 
 
-def owned_runs(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Owner, first start and number of starts of each run of strings of ``length`` bytes in ``data``."""
+def owned_runs(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
+    """Runs of strings of ``length`` bytes in ``data``, one a column.
+
+    Rows: owner, first start, number of starts, and 16-bit hashes of the bytes
+    left and right of the owner, packed in one number. A hash is 0 where the
+    text ends before the flank does. ``ANY_FLANK`` stands for all flanks where
+    an owner occurs several times in one run.
+    """
     if len(data) < length:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros((4, 0), np.int64)
+    size = len(data)
     grams, factor, width = data.astype(np.uint64) + np.uint64(1), 0x9E3779B97F4A7C15, 1
     while width < GRAM:
         grams = grams[:-width] * np.uint64(factor) + grams[width:]
         factor, width = factor * factor % (1 << 64), 2 * width
-    smallest, width, window = mixed(grams), 1, length - GRAM + 1
+    hashes = mixed(grams)
+    smallest, width, window = hashes, 1, length - GRAM + 1
     while width < window:
         step = min(width, window - width)
         smallest = np.minimum(smallest[:-step], smallest[step:])
         width += step
-    starts = np.flatnonzero(np.concatenate([[True], smallest[1:] != smallest[:-1]]))
-    return smallest[starts], starts, np.diff(np.append(starts, len(smallest)))
+    start = np.flatnonzero(np.concatenate([[True], smallest[1:] != smallest[:-1]]))
+    count, owner = np.diff(np.append(start, len(smallest))), smallest[start]
+    at_owner = np.lib.stride_tricks.sliding_window_view(hashes, window)[start] == owner[:, None]
+    place = start + at_owner.argmax(axis=1)
+    side = (length - GRAM + 1) // 2
+
+    def flank(first: np.ndarray) -> np.ndarray:
+        """Hash of the ``side`` bytes from ``first`` on, by the two 16-byte substrings that cover them."""
+        inside = (first >= 0) & (first + side <= size)
+        first = np.where(inside, first, 0)
+        value = mixed(hashes[first] + np.uint64(3) * hashes[np.minimum(first + side - GRAM, len(hashes) - 1)])
+        return np.where(inside, (value % np.uint64(0xFFFE)).astype(np.int64) + 1, 0)
+
+    flanks = flank(place - side) << 16 | flank(place + GRAM)
+    several = (at_owner.sum(axis=1) > 1) | (count > window)
+    return np.stack([owner.view(np.int64), start, count, np.where(several, ANY_FLANK, flanks)])
 
 
 def _offers(buckets: int, length: int):
     """Runs of each batch as packed columns by bucket of their owner.
 
-    An owner found in several documents of a batch is known to be shared: its
-    runs are only passed on, spread over all buckets, and one witness goes to
-    the owner's bucket. A frequent passage thus sends little to any one place.
+    A run found with equal flanks in several documents of a batch is known to
+    repeat: it is only passed on, spread over all buckets, and one witness goes
+    to its owner's bucket. A frequent passage thus sends little to any one place.
     """
 
+    def home(keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+
     def offer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = []
+            parts = [np.zeros((6, 0), np.int64)]
             for doc_id, text_id, text in zip(batch["doc_id"], batch["text_id"], batch["text"]):
-                owner, start, count = owned_runs(np.frombuffer(text, dtype=np.uint8), length)
-                same = np.full((2, len(owner)), [[doc_id], [text_id]], dtype=np.int64)
-                parts.append(np.stack([owner.view(np.int64), *same, start, count]))
-            runs = np.concatenate(parts, axis=1) if parts else np.zeros((5, 0), np.int64)
-            owners, place = np.unique(runs[0], return_inverse=True)
-            low, high = np.full(len(owners), np.iinfo(np.int64).max), np.full(len(owners), np.iinfo(np.int64).min)
-            np.minimum.at(low, place, runs[1])
-            np.maximum.at(high, place, runs[1])
-            shared = (low != high)[place]
-            witness = np.stack([owners, low, *np.zeros((3, len(owners)), np.int64)])[:, low != high]
-            home = lambda keys: ((keys.view(np.uint64) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+                found = owned_runs(np.frombuffer(text, dtype=np.uint8), length)
+                same = np.full((2, found.shape[1]), [[doc_id], [text_id]], dtype=np.int64)
+                parts.append(np.concatenate([found[:1], same, found[1:]]))
+            runs = np.concatenate(parts, axis=1)
+            known = _in_several(runs[0], runs[5], runs[1])
+            _, one = np.unique(runs[0, known] ^ runs[5, known] << 20, return_index=True)
+            witness = runs[:, known][:, one]
+            witness[4] = 0
             runs = np.concatenate([runs, witness], axis=1)
-            known = np.concatenate([shared, np.zeros(witness.shape[1], dtype=bool)])
-            bucket = np.where(known, home(mixed((runs[1] + runs[3]).view(np.uint64)).view(np.int64)), home(runs[0]))
-            order = np.lexsort((known, bucket))
-            cuts = np.flatnonzero(np.diff(bucket[order] * 2 + known[order], prepend=-1))
-            groups = [g for g in np.split(order, cuts)[1:]]
+            known = np.concatenate([known, np.zeros(witness.shape[1], dtype=bool)])
+            spread = mixed((runs[1] * 1_000_003 + runs[3]).view(np.uint64)).view(np.int64)
+            group = np.where(known, home(spread), home(np.ascontiguousarray(runs[0]))) * 2 + known
+            order = np.argsort(group, kind="stable")
+            heads = np.flatnonzero(np.diff(group[order], prepend=-1))
+            groups = np.split(order, heads)[1:]
             yield pd.DataFrame(
                 {
-                    "bucket": [int(bucket[g[0]]) for g in groups],
-                    "known": [bool(known[g[0]]) for g in groups],
+                    "bucket": group[order][heads] // 2,
+                    "known": group[order][heads] % 2 == 1,
                     "wide": [runs[:3, g].tobytes() for g in groups],
-                    "narrow": [runs[3:, g].astype(np.int32).tobytes() for g in groups],
+                    "narrow": [runs[3:, g].astype(np.uint32).tobytes() for g in groups],
                 }
             )
 
     return offer
 
 
+def _in_several(owner: np.ndarray, flank: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
+    """Whether each (owner, flank) occurs in several documents."""
+    order = np.lexsort((doc_id, flank, owner))
+    owner, flank, doc_id = owner[order], flank[order], doc_id[order]
+    new = (owner[1:] != owner[:-1]) | (flank[1:] != flank[:-1])
+    heads = np.flatnonzero(np.concatenate([[True], new])) if len(order) else np.zeros(0, np.int64)
+    sizes = np.diff(np.append(heads, len(order)))
+    out = np.empty(len(order), dtype=bool)
+    out[order] = np.repeat(doc_id[heads] != doc_id[heads + sizes - 1], sizes)
+    return out
+
+
 def _shared(group: pd.DataFrame) -> pd.DataFrame:
-    """Runs of a bucket whose owner occurs in several documents."""
+    """Runs of a bucket that have their owner and a flank in common with another document."""
 
     def unpacked(rows: pd.DataFrame) -> np.ndarray:
         wide = [np.frombuffer(x, np.int64).reshape(3, -1) for x in rows["wide"]]
-        narrow = [np.frombuffer(x, np.int32).reshape(2, -1) for x in rows["narrow"]]
+        narrow = [np.frombuffer(x, np.uint32).reshape(3, -1) for x in rows["narrow"]]
         if not wide:
-            return np.zeros((5, 0), np.int64)
+            return np.zeros((6, 0), np.int64)
         return np.concatenate([np.concatenate(wide, axis=1), np.concatenate(narrow, axis=1).astype(np.int64)])
 
-    open_runs = unpacked(group[~group["known"]])
-    order = np.lexsort((open_runs[1], open_runs[0]))
-    open_runs = open_runs[:, order]
-    first = np.flatnonzero(np.diff(open_runs[0], prepend=open_runs[0, 0] - 1 if len(order) else 0))
-    sizes = np.diff(np.append(first, len(order)))
-    differ = open_runs[1, first] != open_runs[1, first + sizes - 1] if len(order) else np.zeros(0, bool)
-    keep = np.repeat(differ, sizes) & (open_runs[4] > 0)
-    runs = np.concatenate([open_runs[:, keep], unpacked(group[group["known"]])], axis=1)
-    return pd.DataFrame(dict(zip(("owner", "doc_id", "text_id", "start", "starts"), runs)))
+    runs = unpacked(group[~group["known"]])
+    owner, doc_id, flanks = runs[0], runs[1], runs[5]
+    left, right = flanks >> 16, flanks & 0xFFFF
+    several = np.isin(owner, owner[flanks == ANY_FLANK]) & _in_several(owner, np.zeros_like(owner), doc_id)
+    keep = several | (left > 0) & _in_several(owner, left, doc_id) | (right > 0) & _in_several(owner, right, doc_id)
+    runs = np.concatenate([runs[:, keep & (runs[4] > 0)], unpacked(group[group["known"]])], axis=1)
+    return pd.DataFrame(dict(zip(("owner", "doc_id", "text_id", "start", "starts"), runs[:5])))
 
 
 def _earliest(length: int):
@@ -187,7 +223,7 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFram
     """``docs`` (doc_id, text and more) with ``kept_bytes, n_removed`` and ``n_spans``.
 
     ``kept_bytes`` is the UTF-8 text less every byte covered by a string of
-    ``length`` bytes (at least 24) that also starts in a document with a smaller
+    ``length`` bytes (at least 48) that also starts in a document with a smaller
     ``doc_id``; strings are judged on the input, overlaps count, and none
     crosses documents. ``n_spans`` counts the removed stretches. A null text is
     empty. Rows that share an id don't affect each other, and rows with a null
@@ -196,19 +232,22 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFram
     spark = docs.sparkSession
     small_batches(spark)
     content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    texts = docs.select("doc_id", content.alias("content")).withColumn("text_id", F.xxhash64("content"))
-    usable = texts.where((F.col("doc_id").isNotNull()) & (F.length("content") >= length)).distinct()
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(1, -(-total // BUCKET_BYTES))
-    to_offer = texts.where((F.col("doc_id").isNotNull()) & (F.length("content") >= length))
-    to_offer = to_offer.select("doc_id", "text_id", F.col("content").alias("text"))
-    offers = to_offer.mapInPandas(_offers(buckets, length), "bucket int, known boolean, wide binary, narrow binary")
+    rows = docs.withColumns({"text_id": F.xxhash64(content), "_size": F.length(content)})
+    # A text that occurs several times is searched once; its later copies go as a whole.
+    sizes = rows.where((F.col("_size") >= length) & F.col("doc_id").isNotNull()).groupBy("text_id", "_size")
+    sizes = written_once(sizes.agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")), "text-copies")
+    copies = broadcast_if_small(sizes.where("_first < _last").drop("_last"))
+    rows = rows.join(copies, ["text_id", "_size"], "left").withColumn("_copy", F.coalesce(F.col("_first") < F.col("doc_id"), F.lit(False)))
+    usable = rows.where((F.col("_size") >= length) & F.col("doc_id").isNotNull() & ~F.col("_copy"))
+    usable = usable.select("doc_id", "text_id", content.alias("content"))
+    buckets = max(1, -(-(sizes.agg(F.sum("_size")).first()[0] or 0) // BUCKET_BYTES))
+    offers = usable.withColumnRenamed("content", "text").mapInPandas(_offers(buckets, length), "bucket int, known boolean, wide binary, narrow binary")
     run_schema = "owner long, doc_id long, text_id long, start long, starts long"
     runs = offers.groupBy("bucket").applyInPandas(_shared, run_schema)
     by_text = runs.groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("owner", "start", "starts")).alias("runs"))
     cut = F.substring(F.col("content"), F.col("start").cast("int") + 1, (F.col("starts") + (length - 1)).cast("int"))
     runs = (
-        usable.join(by_text, ["doc_id", "text_id"])
+        usable.dropDuplicates(["doc_id", "text_id"]).join(by_text, ["doc_id", "text_id"])
         .select("doc_id", "text_id", "content", F.inline("runs"))
         .select("owner", "doc_id", "text_id", "start", cut.alias("run"))
         .withColumn("run_id", F.xxhash64("run"))
@@ -225,7 +264,8 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFram
     single = single.withColumn("run", F.expr(f"substring(run, shift + 1, {length})"))
     parts = F.pmod(F.xxhash64("run"), F.ceil(F.col("_runs") / CROWDED) * 16).cast("int")
     single = single.withColumn("part", parts).select(*columns)
-    gathered = whole.unionByName(single).repartition(*sorted_by).sortWithinPartitions(*sorted_by)
+    # Sorting costs far more than its few bytes suggest, so the number of tasks follows the text.
+    gathered = whole.unionByName(single).repartition(8 * buckets, *sorted_by).sortWithinPartitions(*sorted_by)
     earliest = gathered.mapInPandas(_earliest(length), "owner long, run_id long, from long, to long, first long")
     spans = runs.drop("run").join(earliest, ["owner", "run_id"]).where(F.col("first") < F.col("doc_id"))
     span = F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
@@ -233,9 +273,10 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFram
     spans = written_once(spans, "repeated-spans")
 
     touched = broadcast_if_small(spans.select("doc_id", "text_id"))
-    changed = usable.join(touched, ["doc_id", "text_id"]).join(spans, ["doc_id", "text_id"])
+    changed = usable.join(touched, ["doc_id", "text_id"]).dropDuplicates(["doc_id", "text_id"]).join(spans, ["doc_id", "text_id"])
     changed = changed.mapInPandas(_trimmed, "doc_id long, text_id long, kept_bytes binary, n_removed long, n_spans long")
-    rows = docs.withColumn("text_id", F.xxhash64(content))
-    same = rows.join(touched, ["doc_id", "text_id"], "left_anti")
-    same = same.withColumns({"kept_bytes": content, "n_removed": F.lit(0).cast("long"), "n_spans": F.lit(0).cast("long")})
-    return rows.join(changed, ["doc_id", "text_id"]).unionByName(same).drop("text_id")
+    gone = F.when(F.col("_copy"), F.col("_size")).otherwise(0).cast("long")
+    whole = {"kept_bytes": F.when(~F.col("_copy"), content).otherwise(F.lit(b"")), "n_removed": gone, "n_spans": F.col("_copy").cast("long")}
+    same = rows.join(touched, ["doc_id", "text_id"], "left_anti").withColumns(whole)
+    out = rows.join(changed, ["doc_id", "text_id"]).unionByName(same)
+    return out.select(*docs.columns, "kept_bytes", "n_removed", "n_spans")
