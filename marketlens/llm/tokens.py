@@ -42,14 +42,20 @@ class WordEncoder(dict):
         if known is None:
             if len(self._words) >= REMEMBERED_PARTS:
                 self._words.clear()
-            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+            if part.isascii():
+                # Lower-case ASCII letters, or signs alone, are one piece that normalizing leaves as it is.
+                ids = [token.id for token in self.tokenizer.model.tokenize(part)]
+            else:
+                ids = self.tokenizer.encode(part, add_special_tokens=False).ids
             known = self._words[part] = np.array(ids, dtype=self.dtype).tobytes()
         return known
 
     def __missing__(self, part: str) -> bytes:
         match = _WORD_AND_SIGNS.fullmatch(part)
-        if match and max(match[1]) < _SIMPLE_CASE_END:
-            ids = self._encode(match[1].lower())
+        word = match[1].lower() if match else ""
+        # A letter that lower-cases to a letter and a mark joins that mark to the signs behind it.
+        if word.isalpha() and max(match[1]) < _SIMPLE_CASE_END:
+            ids = self._encode(word)
             if match[2]:
                 ids += self._encode(match[2])
         else:
