@@ -18,7 +18,7 @@ SPACE = r"[\x20\x09-\x0D]"
 
 #: Limits of one Arrow batch. A batch holds whole texts, so its rows and bytes bound a Python worker's memory.
 TEXT_BATCH_ROWS = 256
-TEXT_BATCH_BYTES = "16m"
+TEXT_BATCH_BYTES = "4m"
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
