@@ -31,7 +31,7 @@ LENGTH = 50
 GRAM = 16
 ANY_FLANK = 0xFFFFFFFF
 #: Text whose runs meet in one bucket, in bytes.
-BUCKET_BYTES = 4_000_000
+BUCKET_BYTES = 2_000_000
 #: Bytes that are sorted in one suffix array, unless a single owner has more.
 ARRAY_BYTES = 24_000
 #: Distinct runs of one owner beyond which its strings are dealt out singly, by their content.
@@ -247,7 +247,7 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFram
     by_text = runs.groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("owner", "start", "starts")).alias("runs"))
     cut = F.substring(F.col("content"), F.col("start").cast("int") + 1, (F.col("starts") + (length - 1)).cast("int"))
     runs = (
-        usable.dropDuplicates(["doc_id", "text_id"]).join(by_text, ["doc_id", "text_id"])
+        usable.join(by_text, ["doc_id", "text_id"])
         .select("doc_id", "text_id", "content", F.inline("runs"))
         .select("owner", "doc_id", "text_id", "start", cut.alias("run"))
         .withColumn("run_id", F.xxhash64("run"))
@@ -265,7 +265,7 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFram
     parts = F.pmod(F.xxhash64("run"), F.ceil(F.col("_runs") / CROWDED) * 16).cast("int")
     single = single.withColumn("part", parts).select(*columns)
     # Sorting costs far more than its few bytes suggest, so the number of tasks follows the text.
-    gathered = whole.unionByName(single).repartition(2 * buckets, *sorted_by).sortWithinPartitions(*sorted_by)
+    gathered = whole.unionByName(single).repartition(buckets, *sorted_by).sortWithinPartitions(*sorted_by)
     earliest = gathered.mapInPandas(_earliest(length), "owner long, run_id long, from long, to long, first long")
     spans = runs.drop("run").join(earliest, ["owner", "run_id"]).where(F.col("first") < F.col("doc_id"))
     span = F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
