@@ -66,7 +66,7 @@ def percent(num: Column | str, den: Column | str) -> Column:
 
 def terms(c: Column | str) -> Column:
     """The search terms of a text: lower-cased runs of letters and digits, in order."""
-    return F.regexp_extract_all(F.lower(_col(c)), F.lit(TERM_PATTERN), 1)
+    return F.transform(F.regexp_extract_all(_col(c), F.lit(TERM_PATTERN), 1), F.lower)
 
 
 def not_true(c: Column) -> Column:

@@ -103,11 +103,13 @@ def product_affinity_recs(model: ShopModel, k: int = 10, rank: int = 16, max_ite
     )
     data = ratings.withColumn("item", F.col("product_pk").cast("int"))
     fitted = als.fit(data)
-    recs = fitted.recommendForAllUsers(k + 20)
+    bought = ratings.where(F.col("bought") == 1).select("user_id", "product_pk")
+    # Bought products leave the list afterwards, so it must be longer by the most that any user bought.
+    most = bought.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
+    recs = fitted.recommendForAllUsers(k + most)
     flat = recs.select("user_id", F.explode("recommendations").alias("r")).select(
         "user_id", F.col("r.item").cast("bigint").alias("product_pk"), F.col("r.rating").alias("score")
     )
-    bought = ratings.where(F.col("bought") == 1).select("user_id", "product_pk")
     fresh = flat.join(bought, ["user_id", "product_pk"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_pk")
     return fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
