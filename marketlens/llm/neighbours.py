@@ -133,7 +133,7 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The ``neighbours`` rows of ``table`` (vec_id, embedding) with the largest inner product with each query row.
 
-    Returns ``query_id, rank`` (from 1)``, vec_id, score``, ties to the smaller
+    Returns ``query_id, rank, vec_id, score``, ranks from 1, ties to the smaller
     ``vec_id``; a row is no neighbour of its own id. Rows with a null id, a null
     or zero vector, a null or non-finite component, or another dimension than
     most rows take no part. Equal vectors are indexed and searched once; of

@@ -5,7 +5,6 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import random
 import re
