@@ -218,5 +218,6 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                         ).assign(doc_id=lambda d: d["doc_id"].mask(tokens.null_ids[at:end]))
                         at = end
 
-    files = manifest.select("path", "first").repartition(F.col("path"))
+    # A task a file: without a number, Spark joins partitions by the size of the manifest, not of its files.
+    files = manifest.select("file_no", "path", "first").repartitionByRange(max(manifest.count(), 1), "file_no")
     return files.mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
