@@ -66,8 +66,17 @@ def node_sets(model: ShopModel) -> dict[str, NodeSet]:
     }
 
 
-def _edge(df: DataFrame, src: str, dst: str, props: list[str]) -> DataFrame:
-    return df.select(F.col(src).alias("src"), F.col(dst).alias("dst"), *props).distinct()
+def _edge(df: DataFrame, src: str, dst: str, identity: list[str], details: list[str] | None = None) -> DataFrame:
+    """One edge for each pair of ends and values of ``identity``.
+
+    Rows that differ only in ``details`` are one edge; it takes its details from
+    the row where they are largest, so that known values win over nulls.
+    """
+    ends = [F.col(src).alias("src"), F.col(dst).alias("dst")]
+    if not details:
+        return df.select(*ends, *identity).distinct()
+    edges = df.groupBy(*ends, *identity).agg(F.max(F.struct(*details)).alias("_details"))
+    return edges.select("src", "dst", *identity, *[F.col("_details")[c].alias(c) for c in details])
 
 
 def edge_sets(model: ShopModel) -> dict[str, EdgeSet]:
@@ -88,15 +97,15 @@ def edge_sets(model: ShopModel) -> dict[str, EdgeSet]:
     return {
         "SENT_TO": EdgeSet(
             "SENT_TO", "message", "client", "message_id", "client_id",
-            _edge(sent, "message_id", "client_id", ["email_provider", "platform", "sent_at"]),
+            _edge(sent, "message_id", "client_id", ["sent_at"], ["email_provider", "platform"]),
         ),
         "DO_BEHAVIOR": EdgeSet(
             "DO_BEHAVIOR", "client", "message", "client_id", "message_id",
-            _edge(behaviours, "client_id", "message_id", ["type", "happened_first_time", "happened_last_time"]),
+            _edge(behaviours, "client_id", "message_id", ["type", "happened_first_time"], ["happened_last_time"]),
         ),
         "BELONGS_TO": EdgeSet(
             "BELONGS_TO", "message", "campaign", "message_id", "campaign_pk",
-            _edge(belongs, "message_id", "campaign_pk", ["created_at", "updated_at"]),
+            _edge(belongs, "message_id", "campaign_pk", ["created_at"], ["updated_at"]),
         ),
         "FRIENDSHIP": EdgeSet(
             "FRIENDSHIP", "user", "user", "friend1", "friend2", _edge(model.friend_pairs, "friend1", "friend2", [])
@@ -104,7 +113,7 @@ def edge_sets(model: ShopModel) -> dict[str, EdgeSet]:
         "OWNS": EdgeSet("OWNS", "user", "client", "user_id", "client_id", _edge(owns, "user_id", "client_id", [])),
         "INTERACTED_WITH": EdgeSet(
             "INTERACTED_WITH", "user", "product", "user_id", "product_pk",
-            _edge(model.event_documents, "user_id", "product_pk", ["event_time", "event_type", "user_session", "price"]),
+            _edge(model.event_documents, "user_id", "product_pk", ["event_time", "event_type"], ["user_session", "price"]),
         ),
         "HAS_BULK_DETAILS": EdgeSet(
             "HAS_BULK_DETAILS", "campaign", "campaign", "campaign_pk", "campaign_pk",
@@ -149,7 +158,7 @@ def message_edges(model: ShopModel) -> DataFrame:
         _edge_rows(es["DO_BEHAVIOR"], "behaviour", F.col("type"), F.col("happened_first_time")),
         _edge_rows(es["BELONGS_TO"], "behaviour", none, F.col("created_at")),
     ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2]).distinct()
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def user_edges(model: ShopModel) -> DataFrame:
@@ -161,7 +170,7 @@ def user_edges(model: ShopModel) -> DataFrame:
         _edge_rows(es["OWNS"], "event_type", none_s, none_t),
         _edge_rows(es["INTERACTED_WITH"], "event_type", F.col("event_type"), F.col("event_time")),
     ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2]).distinct()
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def detail_edges(model: ShopModel) -> DataFrame:

@@ -122,7 +122,7 @@ def load_graph_model(spark: SparkSession, model: ShopModel, root: str) -> tuple[
         {name: f[2] for name, f in frames.items()},
         root,
         writer=graph_io.write_graph_csv,
-        reader=lambda s, p: s.read.option("header", "true").csv(p),
+        reader=lambda s, p: graph_io.load_graph_csv(s, p)[0],
     )
     write_parquet(G.dangling_edges(model), f"{version}/_reports/dangling_edges")
     kinds = {name: f[0] for name, f in frames.items()}

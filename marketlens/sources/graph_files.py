@@ -65,7 +65,10 @@ def edge_frame(df: DataFrame, edge_type: str, start: str, end: str, src_name: st
 
 
 # Values keep their leading and trailing spaces (brands and providers may carry them).
-CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Quoted values may hold line breaks. Only an empty field without quotes is null: it is read as
+# the null mark, a character that no value holds, while "" stays an empty string.
+READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "lineSep": "\n", "nullValue": "\0", "inferSchema": "false"}
 
 
 def write_graph_csv(df: DataFrame, path: str) -> None:
@@ -79,7 +82,7 @@ def load_graph_csv(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str,
     edge ends as ``src`` and ``dst``, as text, properties cast to their header types, and the
     marker information: kind ('node' or 'edge'), label or type, and end labels.
     """
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    raw = spark.read.options(**READ_OPTIONS).csv(path)
     cols, info = [], {}
     for name in raw.columns:
         m = _MARKER.match(name)
