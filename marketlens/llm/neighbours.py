@@ -27,8 +27,10 @@ LEAF_ROWS = 800
 LEAF_SAMPLE = 40
 DIRECTIONS = 16
 CALIBRATION_QUERIES = 200
-#: Rows of a leaf, and queries to it, that are compared in one task step.
-BLOCK_ROWS = 4096
+#: Rows and queries that are compared in one task, and the queries of them whose products are held at once.
+ROW_BLOCK = 8192
+QUERY_BLOCK = 4096
+QUERY_STEP = 256
 
 
 def _usable(vector: str, dimension: int) -> Column:
@@ -85,6 +87,13 @@ class Forest:
             found.append(leaves)
         return found
 
+    def probed(self, vectors: np.ndarray) -> list[bytes]:
+        """The leaves that each query vector takes, as one bit for each leaf of the forest."""
+        taken = np.zeros((len(vectors), len(self.normals) << self.depth), dtype=np.uint8)
+        for own, leaves in zip(taken, self.search(vectors, self.probes)):
+            own[leaves] = 1
+        return [bits.tobytes() for bits in np.packbits(taken, axis=1)]
+
 
 def fit_forest(sample: np.ndarray, rows: int, longest: float, neighbours: int, recall: float, seed: int = 7) -> Forest:
     """Trees over ``sample`` for a table of ``rows`` vectors, and the number of leaves a query must take.
@@ -128,6 +137,32 @@ def _vectors(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_list()).astype(np.float64)
 
 
+def best_in_leaves(
+    vectors: np.ndarray, leaves: np.ndarray, queries: np.ndarray, probed: np.ndarray, best: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``best`` largest inner products of each query with the vectors in its leaves, as query, vector and product.
+
+    ``leaves`` holds each vector's leaf in every tree and ``probed`` a 1 for
+    each leaf that a query takes. Of equal products, earlier vectors win.
+    """
+    products = np.full((len(queries), len(vectors)), -np.inf)
+    for tree in leaves.T:
+        order = np.argsort(tree, kind="stable")
+        for members in np.split(order, np.flatnonzero(np.diff(tree[order])) + 1):
+            asking = np.flatnonzero(probed[:, tree[members[0]]])
+            products[np.ix_(asking, members)] = queries[asking] @ vectors[members].T
+    least = np.full(len(queries), -np.inf)
+    if len(vectors) > best:
+        least = np.partition(products, len(vectors) - best, axis=1)[:, len(vectors) - best]
+    query, vector = np.nonzero((products >= least[:, None]) & (products > -np.inf))
+    score = products[query, vector]
+    order = np.lexsort((vector, -score, query))
+    query, vector, score = query[order], vector[order], score[order]
+    first = np.searchsorted(query, np.arange(len(queries)))
+    keep = np.arange(len(query)) - first[query] < best
+    return query[keep], vector[keep], score[keep]
+
+
 def nearest_neighbours(
     table: DataFrame, is_query: Column, neighbours: int = 20, recall: float = 0.96
 ) -> DataFrame:
@@ -139,7 +174,7 @@ def nearest_neighbours(
     most rows take no part. Equal vectors are indexed and searched once; of
     each, only the ``neighbours + 1`` smallest ids can be in a result. Trees are
     fitted on about ``SAMPLE_ROWS`` vectors and index every row. Leaves of any
-    size are compared whole, in blocks.
+    size are compared whole; a task holds a block of rows and a block of queries.
     """
     spark = table.sparkSession
     rows = table.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where("vec_id IS NOT NULL")
@@ -170,45 +205,35 @@ def nearest_neighbours(
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                yield batch.assign(leaf=forest.value.search(_vectors(batch["embedding"]), forest.value.probes))
+                yield batch.assign(leaves=forest.value.probed(_vectors(batch["embedding"])))
 
     queries = rows.where(is_query).distinct()
     reps = written_once(queries.groupBy("embedding").agg(F.min("vec_id").alias("rep")), "query-vectors")
     indexed = distinct.mapInPandas(index, "embedding array<double>, ids array<long>, leaf array<long>")
-    indexed = written_once(indexed.withColumn("leaf", F.explode("leaf")), "indexed-vectors")
-    probes = reps.mapInPandas(probe, "embedding array<double>, rep long, leaf array<long>")
-    probes = written_once(probes.withColumn("leaf", F.explode("leaf")), "query-leaves")
-    # A leaf with many rows or queries is compared in blocks: each row block meets each query block.
-    blocks = lambda df, name: df.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias(name))
-    sizes = F.broadcast(blocks(indexed, "_row_blocks").join(blocks(probes, "_query_blocks"), "leaf"))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    row_side = indexed.join(sizes, "leaf").select(
-        "leaf", F.pmod(F.xxhash64("ids"), "_row_blocks").cast("int").alias("rows"), every("_query_blocks").alias("queries"), "embedding", "ids"
-    )
-    query_side = probes.join(sizes, "leaf").select(
-        "leaf", every("_row_blocks").alias("rows"), F.pmod(F.xxhash64("rep"), "_query_blocks").cast("int").alias("queries"), "embedding", "rep"
-    )
+    probes = reps.mapInPandas(probe, "embedding array<double>, rep long, leaves binary")
+    # Each block of rows meets each block of queries once, so a pair is compared in one place, whatever leaves it shares.
+    row_blocks, query_blocks = -(-count // ROW_BLOCK), max(1, -(-reps.count() // QUERY_BLOCK))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    own_block = lambda key, n: F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
+    row_side = indexed.withColumn("rows", own_block("ids", row_blocks)).withColumn("queries", every(query_blocks))
+    query_side = probes.withColumn("queries", own_block("rep", query_blocks)).withColumn("rows", every(row_blocks))
 
     def compare(found: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if found.empty or asked.empty:
             return pd.DataFrame({"rep": [], "vec_id": [], "score": []})
+        # In order of their smallest id, so that of equal products the first columns win.
         found = found.assign(first=found["ids"].str[0]).sort_values("first")
-        products = _vectors(asked["embedding"]) @ _vectors(found["embedding"]).T
-        # A stable sort keeps equal products in order of their smallest id.
-        best = np.argsort(-products, axis=1, kind="stable")[:, : neighbours + 1]
-        out = pd.DataFrame(
-            {
-                "rep": np.repeat(asked["rep"].to_numpy(), best.shape[1]),
-                "vec_id": found["ids"].to_numpy()[best.ravel()],
-                "score": np.take_along_axis(products, best, axis=1).ravel(),
-            }
-        )
-        return out.explode("vec_id").astype({"vec_id": "int64"})
-
-    key = ["leaf", "rows", "queries"]
+        vectors, leaves, ids = _vectors(found["embedding"]), np.stack(found["leaf"].to_list()), found["ids"].to_numpy()
+        parts = []
+        for start in range(0, len(asked), QUERY_STEP):
+            some = asked.iloc[start : start + QUERY_STEP]
+            probed = np.stack([np.unpackbits(np.frombuffer(bits, dtype=np.uint8)) for bits in some["leaves"]])
+            query, row, score = best_in_leaves(vectors, leaves, _vectors(some["embedding"]), probed, neighbours + 1)
+            parts.append(pd.DataFrame({"rep": some["rep"].to_numpy()[query], "vec_id": ids[row], "score": score}))
+        return pd.concat(parts).explode("vec_id").astype({"vec_id": "int64"})
+
+    key = ["rows", "queries"]
     pairs = row_side.groupBy(*key).cogroup(query_side.groupBy(*key)).applyInPandas(compare, result)
-    # The same pair may come from several trees, with one score up to rounding.
-    pairs = pairs.groupBy("rep", "vec_id").agg(F.max("score").alias("score"))
     order = [F.desc("score"), F.asc("vec_id")]
     top = pairs.withColumn("_n", F.row_number().over(Window.partitionBy("rep").orderBy(*order))).where(F.col("_n") <= neighbours + 1)
     members = queries.join(reps, "embedding").select(F.col("vec_id").alias("query_id"), "rep")
