@@ -7,14 +7,15 @@ the string alone, so equal strings have one owner wherever they occur, and the
 neighbouring strings of a text that share an owner form a run. A repeated string
 reaches beyond its owner by half of its other bytes on one side at least, so
 runs whose owner has the same flank in no other document hold no repetition and
-go no further. The distinct runs of the others are brought together by owner, a
-suffix array puts equal strings next to each other, and each string learns the
-smallest id it starts in.
+go no further. The distinct runs of the others are brought together by owner.
+Where they first occur in different documents, a suffix array puts equal strings
+next to each other, and each string learns the smallest id it starts in.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,8 @@ ANY_FLANK = 0xFFFFFFFF
 BUCKET_BYTES = 2_000_000
 #: Bytes that are sorted in one suffix array, unless a single owner has more.
 ARRAY_BYTES = 24_000
+#: Runs handed back at once of those that need no sorting.
+SETTLED_ROWS = 10_000
 #: Distinct runs of one owner beyond which its strings are dealt out singly, by their content.
 CROWDED = 2_000
 
@@ -188,18 +191,32 @@ def _earliest(length: int):
             }
         )
 
+    def settled(runs: list[tuple]) -> pd.DataFrame:
+        """Runs of owners that one document holds first: each of their strings starts there, so there is nothing to sort."""
+        owner, _, run_id, shift, run, first = zip(*runs)
+        end = np.array(shift) + np.array([len(r) for r in run])
+        return pd.DataFrame({"owner": owner, "run_id": run_id, "from": shift, "to": end, "first": first})
+
     def earliest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows, size, key = [], 0, None
-        for batch in batches:
-            for row in batch.itertuples(index=False, name=None):
-                if row[:2] != key and size >= ARRAY_BYTES:
-                    yield solve(rows)
-                    rows, size = [], 0
-                key = row[:2]
-                rows.append(row)
-                size += len(row[4])
-        if rows:
-            yield solve(rows)
+        rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
+        mixed_rows, size, plain = [], 0, []
+        for _, group in groupby(rows, key=lambda row: row[:2]):
+            group = list(group)
+            if all(row[5] == group[0][5] for row in group):
+                plain += group
+            else:
+                mixed_rows += group
+                size += sum(len(row[4]) for row in group)
+            if size >= ARRAY_BYTES:
+                yield solve(mixed_rows)
+                mixed_rows, size = [], 0
+            if len(plain) >= SETTLED_ROWS:
+                yield settled(plain)
+                plain = []
+        if mixed_rows:
+            yield solve(mixed_rows)
+        if plain:
+            yield settled(plain)
 
     return earliest
 
