@@ -37,7 +37,7 @@ BUCKET_BYTES = 2_000_000
 ARRAY_BYTES = 24_000
 #: Runs handed back at once of those that need no sorting.
 SETTLED_ROWS = 10_000
-#: Distinct runs of one owner beyond which its strings are dealt out singly, by their content.
+#: Distinct runs of one owner beyond which its strings are grouped singly, by their content, so that no task sorts them all.
 CROWDED = 2_000
 
 
@@ -157,7 +157,7 @@ def _earliest(length: int):
     """For the runs of whole owners, the smallest document that each of their strings starts in."""
 
     def solve(rows: list[tuple]) -> pd.DataFrame:
-        texts = [row[4] for row in rows]
+        texts = [row[2] for row in rows]
         data = b"".join(texts)
         begin = np.cumsum([0, *map(len, texts)])
         padded = np.frombuffer(data + bytes(8), dtype=np.uint8)
@@ -171,7 +171,7 @@ def _earliest(length: int):
             block = np.ascontiguousarray(words[order + offset]).view(np.uint64).ravel()
             same &= block[1:] == block[:-1]
         heads = np.flatnonzero(np.concatenate([[True], ~same]))
-        documents = np.array([row[5] for row in rows], dtype=np.int64)
+        documents = np.array([row[3] for row in rows], dtype=np.int64)
         smallest = np.minimum.reduceat(documents[row_of[order]], heads)
         first = np.empty(len(data), dtype=np.int64)
         first[order] = np.repeat(smallest, np.diff(np.append(heads, len(order))))
@@ -180,33 +180,31 @@ def _earliest(length: int):
         last = at[np.append(change[1:], len(at)) - 1]
         at = at[change]
         row = row_of[at]
-        shift = np.array([r[3] for r in rows], dtype=np.int64)[row] - begin[row]
         return pd.DataFrame(
             {
                 "owner": np.array([r[0] for r in rows], dtype=np.int64)[row],
-                "run_id": np.array([r[2] for r in rows], dtype=np.int64)[row],
-                "from": at + shift,
-                "to": last + shift + length,
+                "run_id": np.array([r[1] for r in rows], dtype=np.int64)[row],
+                "from": at - begin[row],
+                "to": last - begin[row] + length,
                 "first": first[at],
             }
         )
 
     def settled(runs: list[tuple]) -> pd.DataFrame:
         """Runs of owners that one document holds first: each of their strings starts there, so there is nothing to sort."""
-        owner, _, run_id, shift, run, first = zip(*runs)
-        end = np.array(shift) + np.array([len(r) for r in run])
-        return pd.DataFrame({"owner": owner, "run_id": run_id, "from": shift, "to": end, "first": first})
+        owner, run_id, run, first = zip(*runs)
+        return pd.DataFrame({"owner": owner, "run_id": run_id, "from": 0, "to": [len(r) for r in run], "first": first})
 
     def earliest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
         mixed_rows, size, plain = [], 0, []
-        for _, group in groupby(rows, key=lambda row: row[:2]):
+        for _, group in groupby(rows, key=lambda row: row[0]):
             group = list(group)
-            if all(row[5] == group[0][5] for row in group):
+            if all(row[3] == group[0][3] for row in group):
                 plain += group
             else:
                 mixed_rows += group
-                size += sum(len(row[4]) for row in group)
+                size += sum(len(row[2]) for row in group)
             if size >= ARRAY_BYTES:
                 yield solve(mixed_rows)
                 mixed_rows, size = [], 0
@@ -273,17 +271,16 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFram
     distinct = runs.groupBy("owner", "run_id", "run").agg(F.min("doc_id").alias("first"))
     crowded = distinct.groupBy("owner").count().where(F.col("count") > CROWDED)
     crowded = broadcast_if_small(written_once(crowded.withColumnRenamed("count", "_runs"), "crowded-owners"))
-    sorted_by = ["owner", "part"]
-    columns = [*sorted_by, "run_id", "shift", "run", "first"]
     marked = written_once(distinct.join(crowded, "owner", "left"), "distinct-runs")
-    whole = marked.where("_runs IS NULL").withColumns({"part": F.lit(0), "shift": F.lit(0)}).select(*columns)
-    single = marked.where("_runs IS NOT NULL").withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("run") - length)))
-    single = single.withColumn("run", F.expr(f"substring(run, shift + 1, {length})"))
-    parts = F.pmod(F.xxhash64("run"), F.ceil(F.col("_runs") / CROWDED) * 16).cast("int")
-    single = single.withColumn("part", parts).select(*columns)
     # Sorting costs far more than its few bytes suggest, so the number of tasks follows the text.
-    gathered = whole.unionByName(single).repartition(buckets, *sorted_by).sortWithinPartitions(*sorted_by)
+    gathered = marked.where("_runs IS NULL").drop("_runs").repartition(buckets, "owner").sortWithinPartitions("owner")
     earliest = gathered.mapInPandas(_earliest(length), "owner long, run_id long, from long, to long, first long")
+    single = marked.where("_runs IS NOT NULL").withColumn("from", F.explode(F.sequence(F.lit(0), F.length("run") - length)))
+    single = single.withColumn("string", F.expr(f"substring(run, from + 1, {length})"))
+    least = single.groupBy("string").agg(F.min("first").alias("_least"))
+    start = F.col("from").cast("long")
+    single = single.join(least, "string").select("owner", "run_id", start, (start + length).alias("to"), F.col("_least").alias("first"))
+    earliest = earliest.unionByName(single)
     spans = runs.drop("run").join(earliest, ["owner", "run_id"]).where(F.col("first") < F.col("doc_id"))
     span = F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
     spans = spans.groupBy("doc_id", "text_id").agg(F.collect_list(span).alias("spans"))
