@@ -33,8 +33,8 @@ GRAM = 16
 ANY_FLANK = 0xFFFFFFFF
 #: Text whose runs meet in one bucket, in bytes.
 BUCKET_BYTES = 2_000_000
-#: Bytes that are sorted in one suffix array, unless a single owner has more.
-ARRAY_BYTES = 24_000
+#: Bytes that are sorted in one suffix array, unless a single owner has more. Small arrays stay in a core's cache.
+ARRAY_BYTES = 4_000
 #: Runs handed back at once of those that need no sorting.
 SETTLED_ROWS = 10_000
 #: Distinct runs of one owner beyond which its strings are grouped singly, by their content, so that no task sorts them all.
@@ -80,6 +80,16 @@ def owned_runs(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
     return np.stack([owner.view(np.int64), start, count, np.where(several, ANY_FLANK, flanks)])
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """Three rows of numbers, stored as all their first bytes, all their second bytes and so on; zeros then compress well."""
+    return numbers.reshape(-1, 1).view(np.uint8).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).reshape(3, -1)
+
+
 def _offers(buckets: int, length: int):
     """Runs of each batch as packed columns by bucket of their owner.
 
@@ -114,8 +124,8 @@ def _offers(buckets: int, length: int):
                 {
                     "bucket": group[order][heads] // 2,
                     "known": group[order][heads] % 2 == 1,
-                    "wide": [runs[:3, g].tobytes() for g in groups],
-                    "narrow": [runs[3:, g].astype(np.uint32).tobytes() for g in groups],
+                    "wide": [_planes(runs[:3, g]) for g in groups],
+                    "narrow": [_planes(runs[3:, g].astype(np.uint32)) for g in groups],
                 }
             )
 
@@ -138,8 +148,8 @@ def _shared(group: pd.DataFrame) -> pd.DataFrame:
     """Runs of a bucket that have their owner and a flank in common with another document."""
 
     def unpacked(rows: pd.DataFrame) -> np.ndarray:
-        wide = [np.frombuffer(x, np.int64).reshape(3, -1) for x in rows["wide"]]
-        narrow = [np.frombuffer(x, np.uint32).reshape(3, -1) for x in rows["narrow"]]
+        wide = [_from_planes(x, np.int64) for x in rows["wide"]]
+        narrow = [_from_planes(x, np.uint32) for x in rows["narrow"]]
         if not wide:
             return np.zeros((6, 0), np.int64)
         return np.concatenate([np.concatenate(wide, axis=1), np.concatenate(narrow, axis=1).astype(np.int64)])
@@ -219,19 +229,18 @@ def _earliest(length: int):
     return earliest
 
 
-def _trimmed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = []
-        for data, spans in zip(batch["content"], batch["spans"]):
-            edges = np.zeros(len(data) + 1, dtype=np.int64)
-            for span in spans:
-                edges[span["from"]] += 1
-                edges[span["to"]] -= 1
-            gone = np.cumsum(edges)[:-1] > 0
-            kept = np.frombuffer(data, dtype=np.uint8)[~gone].tobytes()
-            out.append((kept, int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())))
-        cut = pd.DataFrame(out, columns=["kept_bytes", "n_removed", "n_spans"])
-        yield pd.concat([batch[["doc_id", "text_id"]].reset_index(drop=True), cut], axis=1)
+def _trimmed(content: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.DataFrame:
+    """Each text less its spans, which may overlap; a null text gives nulls."""
+    out = []
+    for data, begin, end in zip(content, begins, ends):
+        if data is None:
+            out.append((None, None, None))
+            continue
+        edges = np.bincount(begin, minlength=len(data) + 1) - np.bincount(end, minlength=len(data) + 1)
+        gone = np.cumsum(edges)[:-1] > 0
+        kept = np.frombuffer(data, dtype=np.uint8)[~gone].tobytes()
+        out.append((kept, int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())))
+    return pd.DataFrame(out, columns=["kept_bytes", "n_removed", "n_spans"]).astype({"n_removed": "Int64", "n_spans": "Int64"})
 
 
 def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -286,11 +295,14 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFram
     spans = spans.groupBy("doc_id", "text_id").agg(F.collect_list(span).alias("spans"))
     spans = written_once(spans, "repeated-spans")
 
-    touched = broadcast_if_small(spans.select("doc_id", "text_id"))
-    changed = usable.join(touched, ["doc_id", "text_id"]).dropDuplicates(["doc_id", "text_id"]).join(spans, ["doc_id", "text_id"])
-    changed = changed.mapInPandas(_trimmed, "doc_id long, text_id long, kept_bytes binary, n_removed long, n_spans long")
-    gone = F.when(F.col("_copy"), F.col("_size")).otherwise(0).cast("long")
-    whole = {"kept_bytes": F.when(~F.col("_copy"), content).otherwise(F.lit(b"")), "n_removed": gone, "n_spans": F.col("_copy").cast("long")}
-    same = rows.join(touched, ["doc_id", "text_id"], "left_anti").withColumns(whole)
-    out = rows.join(changed, ["doc_id", "text_id"]).unionByName(same)
-    return out.select(*docs.columns, "kept_bytes", "n_removed", "n_spans")
+    found = rows.join(broadcast_if_small(spans), ["doc_id", "text_id"], "left")
+    ends = [F.transform("spans", lambda span: span[side]) for side in ("from", "to")]
+    trimmed = F.pandas_udf(_trimmed, "kept_bytes binary, n_removed long, n_spans long")
+    found = found.withColumn("_cut", trimmed(F.when(F.col("spans").isNotNull(), content), *ends))
+    cut, copied = F.col("spans").isNotNull(), F.col("_copy")
+    return found.select(
+        *docs.columns,
+        F.when(cut, F.col("_cut.kept_bytes")).when(copied, F.lit(b"")).otherwise(content).alias("kept_bytes"),
+        F.when(cut, F.col("_cut.n_removed")).when(copied, F.col("_size")).otherwise(0).cast("long").alias("n_removed"),
+        F.when(cut, F.col("_cut.n_spans")).otherwise(copied.cast("long")).alias("n_spans"),
+    )
