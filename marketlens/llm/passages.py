@@ -76,7 +76,8 @@ def owned_runs(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
         return np.where(inside, (value % np.uint64(0xFFFE)).astype(np.int64) + 1, 0)
 
     flanks = flank(place - side) << 16 | flank(place + GRAM)
-    several = (at_owner.sum(axis=1) > 1) | (count > window)
+    # A run that outlives its first owner goes on with another copy of it.
+    several = (at_owner.sum(axis=1) > 1) | (start + count - 1 > place)
     return np.stack([owner.view(np.int64), start, count, np.where(several, ANY_FLANK, flanks)])
 
 

@@ -77,6 +77,29 @@ def test_passages_equal_brute_force(docs, empty):
     assert passages.without_repeated_passages(empty).count() == 0
 
 
+def removed_by_brute_force(rows: list[tuple[int, str]]) -> Counter:
+    """Rows of id, text and bytes removed, by looking up every string of 50 bytes."""
+    first: dict[str, int] = {}
+    for i, text in sorted(rows):
+        for p in range(len(text) - 49):
+            first.setdefault(text[p : p + 50], i)
+    gone = lambda i, text: {q for p in range(len(text) - 49) if first[text[p : p + 50]] < i for q in range(p, p + 50)}
+    return Counter((i, text, len(gone(i, text))) for i, text in rows)
+
+
+def test_passages_with_phrases_that_recur_at_their_edge(spark):
+    """Each second text shares a passage with the first that starts between two copies of a phrase."""
+    rng = random.Random(11)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    rows = []
+    for i in range(0, 1200, 2):
+        phrase = letters(16)
+        shared = phrase[1:] + letters(rng.randint(0, 18)) + phrase + letters(rng.randint(4, 30))
+        rows += [(i, letters(60) + phrase[0] + shared + letters(60)), (i + 1, letters(61) + shared + letters(60))]
+    found = passages.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.text, r.n_removed) for r in found) == removed_by_brute_force(rows)
+
+
 def test_near_duplicates_equal_brute_force(spark, empty):
     rng = random.Random(4)
     texts = [None, "", "one two"]
