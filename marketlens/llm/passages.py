@@ -95,8 +95,9 @@ def _offers(buckets: int, length: int):
     """Runs of each batch as packed columns by bucket of their owner.
 
     A run found with equal flanks in several documents of a batch is known to
-    repeat: it is only passed on, spread over all buckets, and one witness goes
-    to its owner's bucket. A frequent passage thus sends little to any one place.
+    repeat: it is only passed on, spread over all buckets, and two witnesses from
+    different documents go to its owner's bucket, so that a run of either document
+    meets another one there. A frequent passage thus sends little to any one place.
     """
 
     def home(keys: np.ndarray) -> np.ndarray:
@@ -111,9 +112,7 @@ def _offers(buckets: int, length: int):
                 parts.append(np.concatenate([found[:1], same, found[1:]]))
             runs = np.concatenate(parts, axis=1)
             known = _in_several(runs[0], runs[5], runs[1])
-            _, one = np.unique(runs[0, known] ^ runs[5, known] << 20, return_index=True)
-            witness = runs[:, known][:, one]
-            witness[4] = 0
+            witness = _witnesses(runs[:, known])
             runs = np.concatenate([runs, witness], axis=1)
             known = np.concatenate([known, np.zeros(witness.shape[1], dtype=bool)])
             spread = mixed((runs[1] * 1_000_003 + runs[3]).view(np.uint64)).view(np.int64)
@@ -133,6 +132,16 @@ def _offers(buckets: int, length: int):
     return offer
 
 
+def _witnesses(runs: np.ndarray) -> np.ndarray:
+    """For each owner and flanks, a run of the smallest and one of the largest document, without starts."""
+    runs = runs[:, np.lexsort((runs[1], runs[5], runs[0]))]
+    new = (runs[0, 1:] != runs[0, :-1]) | (runs[5, 1:] != runs[5, :-1])
+    edge = np.ones(min(runs.shape[1], 1), dtype=bool)
+    witness = runs[:, np.concatenate([edge, new]) | np.concatenate([new, edge])]
+    witness[4] = 0
+    return witness
+
+
 def _in_several(owner: np.ndarray, flank: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
     """Whether each (owner, flank) occurs in several documents."""
     order = np.lexsort((doc_id, flank, owner))

@@ -100,6 +100,20 @@ def test_passages_with_phrases_that_recur_at_their_edge(spark):
     assert Counter((r.doc_id, r.text, r.n_removed) for r in found) == removed_by_brute_force(rows)
 
 
+def test_passages_quoted_again_in_part(spark):
+    """The later document of each pair comes first and quotes the shared passage a second time, cut short."""
+    rng = random.Random(12)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    rows = []
+    for i in range(0, 1200, 2):
+        shared = letters(110)
+        start = rng.randint(0, 50)
+        rows += [(i + 1, letters(60) + shared + letters(60) + shared[start : start + rng.randint(50, 56)] + letters(60)), (i, letters(60) + shared + letters(60))]
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = passages.without_repeated_passages(df).collect()
+    assert Counter((r.doc_id, r.text, r.n_removed) for r in found) == removed_by_brute_force(rows)
+
+
 def test_near_duplicates_equal_brute_force(spark, empty):
     rng = random.Random(4)
     texts = [None, "", "one two"]
