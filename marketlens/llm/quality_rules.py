@@ -1,20 +1,19 @@
 """Quality rules that compare a document's histograms with those of its language.
 
 Two histograms describe a text: how its characters divide into classes, and how
-its common words (the most frequent short words of a language) divide among
-themselves. Their Jensen-Shannon distances to the reference of each language,
+its common words (the most frequent words of a language) divide among
+themselves. Their Jensen-Shannon distances to the reference of their language,
 built from all documents of that language, tell prose from tables, decorated
 or shouted text and word salad. Texts too short for a stable histogram pass.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.tables import SPACE, let
+from marketlens.operators.joins import broadcast_if_small
 from marketlens.session import written_once
 
 SYMBOLS = "#*$%&|<>"
@@ -26,22 +25,13 @@ MAX_REPEATED_PERCENT = 50
 #: Character classes of a histogram: capital letters, other letters, and all else that is no white space.
 CLASSES = 3
 COMMON_WORDS = 40
-#: Common words are sought among words of up to this many letters, which bounds the words counted per language.
-COMMON_LETTERS = 4
+#: Letters of scripts that put no spaces between words; each counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 MIN_COMMON_WORDS = 30
 MAX_CLASS_DISTANCE = 0.2
 MAX_WORD_DISTANCE = 0.65
 
 
-@dataclass(frozen=True)
-class LanguageReference:
-    """Shares of the character classes and of the common words in one language."""
-
-    lang: str
-    classes: tuple[float, ...]
-    words: dict[str, float]
-
-
 def _text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
@@ -112,54 +102,71 @@ def _histogram(words: Column) -> Column:
     return let(F.sort_array(words), runs)
 
 
+def _letters() -> Column:
+    return F.regexp_replace(_text(), r"[^\p{L}]+", " ")
+
+
+def _words(letters: Column) -> Column:
+    """Lower-cased words of a text of letters and spaces, with empty ones between them."""
+    apart = F.regexp_replace(letters, UNSPACED, " $0 ")
+    return F.split(F.lower(F.when(F.octet_length(letters) > F.length(letters), apart).otherwise(letters)), " ")
+
+
+def _with_all(by_language: DataFrame, column: str) -> DataFrame:
+    """Arrays by ``lang`` as ``_lang``, and all of them together for texts whose language isn't known."""
+    every = by_language.agg(F.array_distinct(F.flatten(F.collect_list(column))).alias(column))
+    return by_language.select(F.col("lang").alias("_lang"), column).unionByName(every.withColumn("_lang", F.lit(None).cast("string")))
+
+
+def _common_words(docs: DataFrame) -> DataFrame:
+    """The ``COMMON_WORDS`` most frequent words of every language; counts are summed in each map task before the shuffle."""
+    words = docs.where("lang IS NOT NULL").select("lang", F.explode(let(_letters(), _words)).alias("word")).where("word <> ''")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    common = words.groupBy("lang", "word").count().withColumn("_rank", rank).where(F.col("_rank") <= COMMON_WORDS)
+    return written_once(common.groupBy("lang").agg(F.collect_list("word").alias("_common")), "common-words")
+
+
 def measured_texts(docs: DataFrame) -> DataFrame:
     """``docs`` without ``text``, with its statistics and two histograms.
 
-    ``classes`` counts the characters of each class and ``short_words`` the
-    words of up to ``COMMON_LETTERS`` letters, lower-cased. The table is
-    written, since both the references and the verdicts read it.
+    ``classes`` counts the characters of each class and ``common_words`` the
+    common words of the text's language, or of all languages where ``lang`` is
+    null. The table is written, since both the references and the verdicts read it.
     """
 
     def histograms(letters: Column) -> Column:
         capitals = F.length(F.regexp_replace(letters, r"[^\p{Lu}]+", ""))
-        short = F.filter(F.split(F.lower(letters), " "), lambda w: F.length(w).between(1, COMMON_LETTERS))
         return F.struct(
             capitals.alias("capitals"),
             F.length(F.translate(letters, " ", "")).alias("letters"),
-            _histogram(short).alias("short_words"),
+            _histogram(F.filter(_words(letters), lambda w: F.array_contains("_common", w))).alias("common_words"),
         )
 
-    found = text_statistics(docs).withColumn("_found", let(F.regexp_replace(_text(), r"[^\p{L}]+", " "), histograms))
+    common = broadcast_if_small(_with_all(_common_words(docs), "_common"))
+    found = text_statistics(docs.join(common, F.col("lang").eqNullSafe(F.col("_lang")), "left"))
+    found = found.withColumn("_found", let(_letters(), histograms))
     capitals, letters = F.col("_found.capitals"), F.col("_found.letters")
     classes = F.array(capitals, letters - capitals, F.greatest(F.col("word_chars").cast("int") - letters, F.lit(0)))
-    found = found.withColumn("classes", classes).withColumn("short_words", F.col("_found.short_words"))
-    return written_once(found.drop("text", "_found"), "text-measures")
+    found = found.withColumn("classes", classes).withColumn("common_words", F.col("_found.common_words"))
+    return written_once(found.drop("text", "_found", "_common", "_lang"), "text-measures")
 
 
-def language_references(measured: DataFrame, max_languages: int = 32) -> list[LanguageReference]:
-    """References of the ``max_languages`` most frequent values of ``lang``, over all their rows.
+def language_references(measured: DataFrame) -> DataFrame:
+    """Shares of the character classes and of the common words in every language, over all its rows.
 
-    Counts are summed in each map task before anything is shuffled; the driver
-    gets a few dozen numbers for each language.
+    ``_references`` holds the one of ``_lang``, or those of all languages where ``_lang`` is null.
     """
     known = measured.where("lang IS NOT NULL AND n_words > 0")
-    sums = [F.sum(F.col("classes")[i]).alias(f"c{i}") for i in range(CLASSES)]
-    top = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), *sums).orderBy(F.desc("n"), "lang").limit(max_languages).collect()
-    words = known.where(F.col("lang").isin([r["lang"] for r in top])).select("lang", F.inline("short_words"))
-    words = words.groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    by_language: dict[str, dict[str, int]] = {}
-    for row in words.withColumn("_rank", rank).where(F.col("_rank") <= COMMON_WORDS).collect():
-        by_language.setdefault(row["lang"], {})[row["word"]] = row["n"]
-    references = []
-    for row in top:
-        counts = [row[f"c{i}"] for i in range(CLASSES)]
-        found = by_language.get(row["lang"], {})
-        total = sum(found.values())
-        if sum(counts) and total:
-            shares = {w: n / total for w, n in sorted(found.items())}
-            references.append(LanguageReference(row["lang"], tuple(c / sum(counts) for c in counts), shares))
-    return references
+    sums = known.groupBy("lang").agg(*[F.sum(F.col("classes")[i]).alias(f"c{i}") for i in range(CLASSES)])
+    words = known.select("lang", F.inline("common_words")).groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    words = words.groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("words"), F.sum("n").alias("total"))
+    characters = sum(F.col(f"c{i}") for i in range(CLASSES))
+    reference = F.struct(
+        *[(F.col(f"c{i}") / characters).alias(f"c{i}") for i in range(CLASSES)],
+        F.map_keys("words").alias("words"),
+        F.transform(F.map_values("words"), lambda n: n / F.col("total")).alias("shares"),
+    )
+    return written_once(_with_all(sums.join(words, "lang", "left").select("lang", F.array(reference).alias("_references")), "_references"), "language-references")
 
 
 def _common_part(p: Column, q: Column) -> Column:
@@ -168,42 +175,42 @@ def _common_part(p: Column, q: Column) -> Column:
     return (p + q - gain(p) - gain(q)) / 2
 
 
-def _class_distance(reference: LanguageReference) -> Column:
+def _class_distance(reference: Column) -> Column:
     total = F.greatest(F.aggregate("classes", F.lit(0), lambda a, b: a + b), F.lit(1))
-    shared = sum((_common_part(F.col("classes")[i] / total, F.lit(q)) for i, q in enumerate(reference.classes)), F.lit(0.0))
+    shared = sum((_common_part(F.col("classes")[i] / total, reference[f"c{i}"]) for i in range(CLASSES)), F.lit(0.0))
     return F.sqrt(F.greatest(1 - shared, F.lit(0.0)))
 
 
-def _word_distance(reference: LanguageReference) -> Column:
+def _word_distance(reference: Column) -> Column:
     """Distance over the language's common words; null where a text has too few of them."""
-    shares = F.create_map(*[F.lit(x) for pair in reference.words.items() for x in pair])
-    own = F.filter("short_words", lambda x: x["word"].isin(list(reference.words)))
+    placed = F.transform("common_words", lambda x: F.struct(x["n"].alias("n"), F.array_position(reference["words"], x["word"]).cast("int").alias("at")))
 
     def distance(histogram: Column) -> Column:
         total = F.aggregate(histogram, F.lit(0), lambda a, x: a + x["n"])
-        pairs = let(total, lambda t: F.transform(histogram, lambda x: F.struct((x["n"] / t).alias("p"), shares[x["word"]].alias("q"))))
-        shared = F.aggregate(pairs, F.lit(0.0), lambda a, x: a + _common_part(x["p"], x["q"]))
+        shared = let(total, lambda t: F.aggregate(histogram, F.lit(0.0), lambda a, x: a + _common_part(x["n"] / t, reference["shares"][x["at"] - 1])))
         return F.when(total >= MIN_COMMON_WORDS, F.sqrt(F.greatest(1 - shared, F.lit(0.0))))
 
-    return let(own, distance)
+    return let(F.filter(placed, lambda x: x["at"] > 0), distance)
 
 
-def with_verdicts(measured: DataFrame, references: list[LanguageReference]) -> DataFrame:
+def with_verdicts(measured: DataFrame, references: DataFrame) -> DataFrame:
     """Measured texts with ``base_failed``, both distances and ``kept``.
 
     ``base_failed``: fewer than 50 words, or over half of the words in repeated
     3-word windows. ``class_distance`` and ``word_distance`` are those to the
-    nearest reference; ``kept`` is false if the base rules failed or a distance
-    exceeds its limit. A text with too few common words has no word distance
-    and is judged by its characters; without references every text passes.
+    reference of the text's language, or to the nearest one where ``lang`` is
+    null; ``kept`` is false if the base rules failed or a distance exceeds its
+    limit. A text with too few common words has no word distance and is judged
+    by its characters.
     """
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    nearest = lambda distances: F.array_min(F.array(*distances)) if distances else F.lit(None).cast("double")
+    nearest = lambda distance: F.array_min(F.transform("_references", distance))
     far = (F.col("class_distance") > MAX_CLASS_DISTANCE) | (F.col("word_distance") > MAX_WORD_DISTANCE)
     return (
-        measured.withColumn("base_failed", base_failed)
-        .withColumn("class_distance", nearest([_class_distance(r) for r in references]))
-        .withColumn("word_distance", nearest([_word_distance(r) for r in references]))
+        measured.join(broadcast_if_small(references), F.col("lang").eqNullSafe(F.col("_lang")), "left")
+        .withColumn("base_failed", base_failed)
+        .withColumn("class_distance", nearest(_class_distance))
+        .withColumn("word_distance", nearest(_word_distance))
         .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))
-        .drop("classes", "short_words")
+        .drop("classes", "common_words", "_lang", "_references")
     )

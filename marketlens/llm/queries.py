@@ -78,7 +78,7 @@ def metadata_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataF
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics and the verdict of the quality rules for every document."""
     measured = measured_texts(documents(spark, folder).select("doc_id", "lang", "text"))
-    return with_verdicts(measured.drop("lang"), language_references(measured))
+    return with_verdicts(measured, language_references(measured)).drop("lang")
 
 
 def _word_tokenizer() -> str:

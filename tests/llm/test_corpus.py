@@ -263,6 +263,23 @@ def test_text_statistics_equal_brute_force(docs, empty):
     assert quality_rules.with_verdicts(measured, quality_rules.language_references(measured)).count() == 0
 
 
+def test_every_language_has_its_own_reference(spark):
+    """Forty made-up languages of long words and one without spaces; the last text of each holds only its rarer words."""
+    rng = random.Random(6)
+    languages = {f"l{i}": [" " + "".join(rng.choices("abcdefghijklmnoprstuvwyz", k=7)) for _ in range(30)] for i in range(40)}
+    languages["unspaced"] = [chr(0x4E00 + i) for i in range(30)]
+    rows = []
+    for lang, words in languages.items():
+        often = [1 / (k + 1) for k in range(30)]
+        texts = ["".join(rng.choices(words, often, k=150)) for _ in range(12)] + ["".join(rng.choices(words[18:], k=150))]
+        rows += [(k < 12, lang, text if lang != "unspaced" else text + " ." * 60) for k, text in enumerate(texts)]
+    rows += [(clean, None, text) for clean, lang, text in rows if lang == "l7"]
+    measured = quality_rules.measured_texts(spark.createDataFrame(rows, "clean boolean, lang string, text string"))
+    found = quality_rules.with_verdicts(measured, quality_rules.language_references(measured)).collect()
+    assert len(found) == len(rows)
+    assert [r for r in found if (r.word_distance <= quality_rules.MAX_WORD_DISTANCE) != r.clean] == []
+
+
 def test_learned_models_on_odd_rows(docs, empty):
     model = language.fit_languages(docs)
     found = {r.doc_id: r for r in language.with_language(docs, model).collect()}
