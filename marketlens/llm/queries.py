@@ -8,6 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.centroids import cluster_vectors
 from marketlens.llm.hilbert import hilbert_shards, text_rank
 from marketlens.llm.language import fit_languages, with_language
 from marketlens.llm.mixing import mix_sources, words_taken
@@ -17,9 +18,11 @@ from marketlens.llm.packing import pack_sources
 from marketlens.llm.passages import without_repeated_passages
 from marketlens.llm.quality_classifier import QualityModel, fit_quality, with_quality
 from marketlens.llm.quality_rules import language_references, measured_texts, with_verdicts
+from marketlens.llm.ranked_search import search_documents
 from marketlens.llm.tables import documents, word_count
 from marketlens.llm.token_files import read_token_files, write_token_files
 from marketlens.llm.tokens import read_tokenizer
+from marketlens.llm.web_archive import read_archives, write_archives
 from marketlens.session import written_once
 
 
@@ -112,3 +115,19 @@ def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
     kept = F.sha2("kept_bytes", 256).alias("kept_sha256")
     return without_repeated_passages(docs).select("doc_id", size, "n_removed", "n_spans", kept)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by its words."""
+    return search_documents(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from dictionary-compressed WARC files."""
+    return read_archives(write_archives(spark.read.parquet(f"{folder}/pages.parquet")), with_html=False).drop("url")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, around 40 centroids that start at vectors chosen by a hash of their id."""
+    chosen = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    return cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), chosen)
