@@ -18,29 +18,31 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.plans import documents as D
 from marketlens.plans import relational as R
-from marketlens.session import checkpoint_root, run_folder
-from marketlens.sources.publish import read_parquet, write_parquet
+from marketlens.session import materialized
+from marketlens.sources.publish import latest_version, read_parquet
 from marketlens.sources.raw import read_raw
 
 
-def materialized(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet under the shared checkpoint folder and read back.
-
-    One job computes it (a reliable RDD checkpoint would compute it twice);
-    readers then see a plain file scan with no lineage behind it. Left lazy
-    when the session names no checkpoint folder.
-    """
-    spark = df.sparkSession
-    try:
-        checkpoint_root(spark)
-    except RuntimeError:
-        return df
-    path = run_folder(spark, f"materialized/{name}")
-    write_parquet(df, path)
-    return read_parquet(spark, path)
+#: The thirteen relational tables by their published name, and the model attribute that holds each.
+RELATIONAL = {
+    "messages": "message_templates",
+    "message_sent": "message_sent",
+    "message_behaviors": "message_behaviors",
+    "campaigns": "campaign_table",
+    "campaign_bulks": "campaign_bulks",
+    "campaign_subjects": "campaign_subjects",
+    "campaign_triggers": "campaign_triggers",
+    "products": "relational_products",
+    "product_cards": "product_cards",
+    "events": "relational_events",
+    "clients": "client_registry",
+    "friends": "friend_pairs",
+    "users": "user_ids",
+}
 
 
 class ShopModel:
@@ -136,21 +138,7 @@ class ShopModel:
 
     def relational_tables(self) -> dict[str, DataFrame]:
         """The thirteen tables of the relational model, by their model table name."""
-        return {
-            "messages": self.message_templates,
-            "message_sent": self.message_sent,
-            "message_behaviors": self.message_behaviors,
-            "campaigns": self.campaign_table,
-            "campaign_bulks": self.campaign_bulks,
-            "campaign_subjects": self.campaign_subjects,
-            "campaign_triggers": self.campaign_triggers,
-            "products": self.relational_products,
-            "product_cards": self.product_cards,
-            "events": self.relational_events,
-            "clients": self.client_registry,
-            "friends": self.friend_pairs,
-            "users": self.user_ids,
-        }
+        return {name: getattr(self, attribute) for name, attribute in RELATIONAL.items()}
 
     # document model
     @cached_property
@@ -169,6 +157,14 @@ class ShopModel:
     def event_documents(self) -> DataFrame:
         return D.event_documents(self.kept_events)
 
+    def events_of(self, users: DataFrame) -> DataFrame:
+        """Event documents of the given users (user_id).
+
+        The user is part of an event's identity, so others' events go before duplicates are sought.
+        """
+        events = self.shop_events.join(users, "user_id", "left_semi")
+        return D.event_documents(R.kept_events(events, self.product_variants))
+
     @cached_property
     def user_documents(self) -> DataFrame:
         return D.user_documents(self.user_ids, self.client_registry)
@@ -183,3 +179,38 @@ class ShopModel:
             "users": self.user_documents,
             "friends": self.friend_pairs,
         }
+
+
+class PublishedModel(ShopModel):
+    """The relational tables of a published set, for the questions that need nothing else.
+
+    Questions that read raw rows, or documents built from them, raise AttributeError.
+    """
+
+    def __init__(self, spark: SparkSession, version: str) -> None:
+        self.version, self._spark = version, spark
+        for name, attribute in RELATIONAL.items():
+            self.__dict__[attribute] = read_parquet(spark, f"{version}/{name}")
+        # A product card has the key of its product document, so events carry over as they are.
+        card = F.col("product_card_pk").alias("product_pk")
+        self.__dict__["event_documents"] = self.relational_events.select(
+            card, "user_id", "event_time", "event_type", "user_session", "price"
+        )
+
+    @classmethod
+    def newest(cls, spark: SparkSession, root: str) -> PublishedModel:
+        """The newest complete set under ``root``; a half-written one is passed over."""
+        version = latest_version(spark, root)
+        if version is None:
+            raise FileNotFoundError(f"no complete published set under {root}")
+        return cls(spark, version)
+
+    @property
+    def spark(self) -> SparkSession:
+        return self._spark
+
+    def __getattr__(self, name: str):
+        raise AttributeError(f"a published relational model has no {name}")
+
+    def events_of(self, users: DataFrame) -> DataFrame:
+        return self.event_documents.join(users, "user_id", "left_semi")

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import materialized
+
 DEFAULT_BUCKET_WIDTH = 1 << 20
 
 
@@ -49,24 +51,21 @@ def dense_index(
 
     ``order`` must be unique per row and its first column integral. Rows are cut
     into buckets by ``first_order_column div bucket_width``, numbered inside each
-    bucket, and shifted by the number of rows in all earlier buckets. The bucket
-    rule is a pure function of the data, so repeated evaluation gives the same
-    numbers. When the first column is itself unique (a line number) a bucket
-    holds at most ``bucket_width`` rows; the per-bucket count table has one row
-    per bucket and is the only part ordered in a single task.
+    bucket, and shifted by the number of rows in all earlier buckets. When the
+    first column is itself unique (a line number) a bucket holds at most
+    ``bucket_width`` rows; the table of bucket sizes has one row per bucket and
+    is the only part ordered in a single task.
+
+    The rows with their numbers inside the buckets are written once, and the
+    sizes are read from there, so ``df`` is computed a single time.
     """
     first = order[0]
     bucketed = df.withColumn("_bucket", F.expr(f"`{first}` div {int(bucket_width)}"))
-    numbered = bucketed.withColumn(
-        "_in_bucket", F.row_number().over(Window.partitionBy("_bucket").orderBy(*_cols(order)))
-    )
+    within = Window.partitionBy("_bucket").orderBy(*_cols(order))
+    numbered = materialized(bucketed.withColumn("_in_bucket", F.row_number().over(within)), f"numbered-{name}")
     sizes = numbered.groupBy("_bucket").agg(F.max("_in_bucket").alias("_size"))
-    offsets = sizes.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
     return (
         numbered.join(offsets, "_bucket")
         .withColumn(name, (F.col("_offset") + F.col("_in_bucket") - 1 + F.lit(start)).cast("bigint"))
@@ -74,24 +73,6 @@ def dense_index(
     )
 
 
-def first_seen_key(
-    df: DataFrame, keys: Sequence[str], name: str, order: str = "row_ord", start: int = 1
-) -> DataFrame:
-    """One row per distinct key with a dense key in order of first appearance.
-
-    The result holds ``keys``, ``first_<order>`` (the smallest order value of the
-    key) and ``name``. The smallest order value is a partial (map-side)
-    aggregate, so a hot key costs one row per map task in the shuffle.
-    """
-    firsts = df.groupBy(*keys).agg(F.min(order).alias(f"first_{order}"))
-    return dense_index(firsts, [f"first_{order}"], name, start=start)
-
-
-def sorted_key(df: DataFrame, keys: Sequence[str], name: str, start: int = 1) -> DataFrame:
-    """One row per distinct key with a dense key in ascending key order."""
-    return dense_index(df.select(*keys).distinct(), list(keys), name, start=start)
-
-
 def representative(df: DataFrame, keys: Sequence[str], col: str, name: str | None = None) -> DataFrame:
     """Most frequent non-null value of ``col`` per key; ties go to the smallest value.
 

@@ -11,151 +11,186 @@ cuts the lineage and keeps executors from recomputing them.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import schemas
-from marketlens.model import ShopModel
+from marketlens.model import RELATIONAL, ShopModel
 from marketlens.plans import graph as G
 from marketlens.plans import quality as Q
+from marketlens.plans.profile import column_contents
 from marketlens.sources import documents as docs_io
 from marketlens.sources import graph_files as graph_io
+from marketlens.sources.csv_exports import Export
 from marketlens.sources.publish import counts_frame, publish, read_parquet, write_parquet
-from marketlens.session import new_run_id
-
-RELATIONAL_ORDER = (
-    "messages",
-    "message_sent",
-    "message_behaviors",
-    "campaigns",
-    "campaign_bulks",
-    "campaign_subjects",
-    "campaign_triggers",
-    "products",
-    "product_cards",
-    "events",
-    "clients",
-    "friends",
-    "users",
-)
-
-
-def _pin(model: ShopModel, attr: str, df: DataFrame) -> None:
-    """Replace a lazily built model table with an already written copy."""
-    model.__dict__[attr] = df
-
-
-def load_relational_model(spark: SparkSession, model: ShopModel, root: str) -> tuple[DataFrame, str]:
+from marketlens.session import materialized, new_run_id
+
+class ReadBackError(RuntimeError):
+    """Raised when written files don't hold what they were written from."""
+
+
+def load_relational_model(
+    spark: SparkSession, model: ShopModel, root: str, reports: dict[str, DataFrame] | None = None
+) -> tuple[DataFrame, str]:
     """Write the thirteen model tables and the audit report as one version under ``root``.
 
     Returns (table_name, row_count) per model table and the version path. The
     constraint audit runs with action 'warn': violations are reported in the
     ``data_quality_audit`` table of the same version and never stop the job.
+    Further ``reports`` are written beside it.
     """
-    work = f"{root.rstrip('/')}/_work-{new_run_id()}"
-    # Shared inputs of several tables, written once and read back.
-    for attr in ("message_templates", "kept_campaigns", "product_variants", "relational_products"):
-        write_parquet(getattr(model, attr), f"{work}/{attr}")
-        _pin(model, attr, read_parquet(spark, f"{work}/{attr}"))
-    tables = model.relational_tables()
-    written = {name: tables[name] for name in RELATIONAL_ORDER}
-    version, counts = publish(spark, written, root)
-    model_tables = {name: read_parquet(spark, f"{version}/{name}") for name in RELATIONAL_ORDER}
-    audit = Q.data_quality_audit(model, "warn", tables=model_tables)
-    write_parquet(audit, f"{version}/_reports/data_quality_audit")
+
+    def audit(version: str) -> None:
+        tables = {name: read_parquet(spark, f"{version}/{name}") for name in RELATIONAL}
+        Q.data_quality_audit(model, f"{version}/_reports/data_quality_audit", "warn", tables=tables)
+        for name, report in (reports or {}).items():
+            write_parquet(report, f"{version}/_reports/{name}")
+
+    version, counts = publish(spark, model.relational_tables(), root, check=audit)
     return counts_frame(spark, counts, "table_name"), version
 
 
+def load_csv_exports(spark: SparkSession, exports: dict[str, Export], root: str) -> tuple[DataFrame, str]:
+    """Publish the relational model of exported CSV tables under ``root`` and describe what was read.
+
+    Returns the contents of each raw column (``profile.column_contents``) and
+    the version path. Values that fit no type are listed in the version's
+    ``unfit_values`` report.
+    """
+    tables = {name: export.rows for name, export in exports.items()}
+    unfit = _union([export.unfit.select(F.lit(name).alias("table_name"), "*") for name, export in exports.items()])
+    _, version = load_relational_model(spark, ShopModel(**tables), root, {"unfit_values": unfit})
+    return _union([column_contents(df, name) for name, df in tables.items()]), version
+
+
+def compare(built: DataFrame, back: DataFrame) -> DataFrame:
+    """One row: ``rows_written, rows_read`` and ``mismatched``, the rows of either side without an equal partner.
+
+    Repeated rows pair off one to one. Both sides are counted in a single aggregation.
+    """
+    sides = built.withColumn("_written", F.lit(1)).unionByName(back.withColumn("_written", F.lit(0)))
+    counts = sides.groupBy(*built.columns).agg(F.sum("_written").alias("_w"), F.sum(1 - F.col("_written")).alias("_r"))
+    total = lambda value, name: F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias(name)
+    return counts.agg(
+        total(F.col("_w"), "rows_written"), total(F.col("_r"), "rows_read"), total(F.abs(F.col("_w") - F.col("_r")), "mismatched")
+    )
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _refuse_mismatches(report: DataFrame, path: str) -> None:
+    """Write the comparison of a version's files with what was built, then raise if they differ."""
+    write_parquet(report, path)
+    if read_parquet(report.sparkSession, path).where("mismatched > 0").count():
+        raise ReadBackError(f"written files differ from the built model; see {path}")
+
+
+def _compare_documents(spark: SparkSession, built: dict[str, DataFrame], version: str) -> DataFrame:
+    parts = []
+    for name, df in built.items():
+        back = docs_io.read_documents(spark, f"{version}/{name}", schemas.DOCUMENTS[name]).select(*df.columns)
+        parts.append(compare(df, back).select(F.lit(name).alias("collection"), "rows_written", "rows_read", "mismatched"))
+    return _union(parts)
+
+
 def load_document_model(spark: SparkSession, model: ShopModel, root: str) -> tuple[DataFrame, str]:
-    """Write the six document collections as JSON folders of one version under ``root``."""
-    collections = model.document_collections()
+    """Write the six document collections as JSON folders of one version under ``root``.
+
+    The version counts only once its documents, read back, equal the built ones;
+    otherwise ReadBackError is raised and readers keep the version before.
+    """
+    built = {name: materialized(df, f"documents-{name}") for name, df in model.document_collections().items()}
     version, counts = publish(
         spark,
-        collections,
+        built,
         root,
         writer=docs_io.write_documents,
         reader=lambda s, p: s.read.text(p),
+        check=lambda v: _refuse_mismatches(_compare_documents(spark, built, v), f"{v}/_reports/documents_round_trip"),
     )
     return counts_frame(spark, counts, "collection"), version
 
 
-def _mismatched(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Rows of either side, with multiplicity, without an equal partner on the other."""
-    return a.exceptAll(b).unionByName(b.exceptAll(a)).agg(F.count(F.lit(1)).alias("mismatched"))
-
-
 def documents_round_trip(spark: SparkSession, model: ShopModel, root: str) -> DataFrame:
     """Write every collection to a fresh folder, read it back with its schema, compare."""
-    collections = model.document_collections()
+    built = {name: materialized(df, f"documents-{name}") for name, df in model.document_collections().items()}
     version = f"{root.rstrip('/')}/v-{new_run_id()}"
-    parts = []
-    for name, df in collections.items():
-        path = f"{version}/{name}"
-        docs_io.write_documents(df, path)
-        back = docs_io.read_documents(spark, path, schemas.DOCUMENTS[name]).select(*df.columns)
-        built = df
-        stats = _mismatched(built, back).crossJoin(
-            built.agg(F.count(F.lit(1)).alias("rows_written")).crossJoin(back.agg(F.count(F.lit(1)).alias("rows_read")))
-        )
-        parts.append(stats.select(F.lit(name).alias("collection"), "rows_written", "rows_read", "mismatched"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for name, df in built.items():
+        docs_io.write_documents(df, f"{version}/{name}")
+    return _compare_documents(spark, built, version)
 
 
-def _graph_frames(model: ShopModel) -> dict[str, tuple[str, DataFrame, DataFrame]]:
-    """name -> (kind, typed builder frame, frame with bulk-import headers)."""
+@dataclass(frozen=True)
+class GraphFrame:
+    """One node or edge set: its rows, their id columns, and the same rows with bulk-import headers."""
+
+    kind: str
+    ids: tuple[str, ...]
+    frame: DataFrame
+    headed: DataFrame
+
+
+def graph_frames(model: ShopModel) -> dict[str, GraphFrame]:
+    """The five node and nine edge sets by label or type, each written once."""
     frames = {}
     for label, ns in G.node_sets(model).items():
-        frames[label] = ("node", ns.frame, graph_io.node_frame(ns.frame, ns.id_col, label))
+        frame = materialized(ns.frame, f"graph-{label}")
+        frames[label] = GraphFrame("node", (ns.id_col,), frame, graph_io.node_frame(frame, ns.id_col, label))
     for etype, es in G.edge_sets(model).items():
-        frames[etype] = ("edge", es.frame, graph_io.edge_frame(es.frame, etype, es.start, es.end, es.src_col, es.dst_col))
+        frame = materialized(es.frame, f"graph-{etype}")
+        headed = graph_io.edge_frame(frame, etype, es.start, es.end, es.src_col, es.dst_col)
+        frames[etype] = GraphFrame("edge", ("src", "dst"), frame, headed)
     return frames
 
 
+def _compare_graph(spark: SparkSession, frames: dict[str, GraphFrame], version: str) -> DataFrame:
+    parts = []
+    for name, own in frames.items():
+        # Ids are read back as text.
+        built = own.frame.withColumns({c: F.col(c).cast("string") for c in own.ids})
+        back, _ = graph_io.load_graph_csv(spark, f"{version}/{name}")
+        stats = compare(built, back.select(*built.columns))
+        parts.append(stats.select(F.lit(name).alias("name"), "rows_written", "rows_read", "mismatched"))
+    return _union(parts)
+
+
 def load_graph_model(spark: SparkSession, model: ShopModel, root: str) -> tuple[DataFrame, str]:
-    """Write 5 node and 9 edge CSV folders with bulk-import headers and the dangling-edge report."""
-    frames = _graph_frames(model)
+    """Write 5 node and 9 edge CSV folders with bulk-import headers and the dangling-edge report.
+
+    As for the documents, the version counts only once its files read back as they were built.
+    """
+    frames = graph_frames(model)
+
+    def check(version: str) -> None:
+        write_parquet(G.dangling_edges(model), f"{version}/_reports/dangling_edges")
+        _refuse_mismatches(_compare_graph(spark, frames, version), f"{version}/_reports/graph_round_trip")
+
     version, counts = publish(
         spark,
-        {name: f[2] for name, f in frames.items()},
+        {name: own.headed for name, own in frames.items()},
         root,
         writer=graph_io.write_graph_csv,
         reader=lambda s, p: graph_io.load_graph_csv(s, p)[0],
+        check=check,
     )
-    write_parquet(G.dangling_edges(model), f"{version}/_reports/dangling_edges")
-    kinds = {name: f[0] for name, f in frames.items()}
+    kinds = {name: own.kind for name, own in frames.items()}
     return counts_frame(spark, counts, "name", extra={"kind": kinds}).select("name", "kind", "row_count"), version
 
 
-def _textual(df: DataFrame, id_cols: list[str]) -> DataFrame:
-    return df.select(*[F.col(c).cast("string").alias(c) if c in id_cols else F.col(c) for c in df.columns])
-
-
 def graph_round_trip(spark: SparkSession, model: ShopModel, root: str) -> DataFrame:
     """Write every node and edge set, load it back from its header markers, compare."""
-    frames = _graph_frames(model)
+    frames = graph_frames(model)
     version = f"{root.rstrip('/')}/v-{new_run_id()}"
-    parts = []
-    for name, (kind, typed, headed) in frames.items():
-        path = f"{version}/{name}"
-        graph_io.write_graph_csv(headed, path)
-        back, info = graph_io.load_graph_csv(spark, path)
-        if kind == "node":
-            ns = G.node_sets(model)[name]
-            built = _textual(typed, [ns.id_col])
-        else:
-            built = _textual(typed, ["src", "dst"])
-        back = back.select(*built.columns)
-        stats = _mismatched(built, back).crossJoin(
-            built.agg(F.count(F.lit(1)).alias("rows_written")).crossJoin(back.agg(F.count(F.lit(1)).alias("rows_read")))
-        )
-        parts.append(stats.select(F.lit(name).alias("name"), "rows_written", "rows_read", "mismatched"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for name, own in frames.items():
+        graph_io.write_graph_csv(own.headed, f"{version}/{name}")
+    return _compare_graph(spark, frames, version)
 
 
 def cascade_delete_campaigns(spark: SparkSession, model: ShopModel, root: str, channel: str = "sms") -> DataFrame:

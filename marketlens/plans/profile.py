@@ -4,6 +4,8 @@ conflicts and table shapes. Each profile is one aggregation pass per table."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,24 +46,55 @@ def raw_schema_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _union([column_profile(read_stored(spark, raw_dir, t), t) for t in RAW_TABLES])
 
 
-def value_counts(df: DataFrame, col: str) -> DataFrame:
-    """(value, rows) of the non-null values of a column, largest first."""
-    return df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column_name, value, rows) of every value of the given columns, null included, as text.
+
+    All columns are counted in one scan and one shuffle; equal values are added
+    up before they are shuffled, so a frequent one costs a row for each task.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
+    return df.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def campaign_value_counts(model: ShopModel) -> DataFrame:
     """Frequencies of campaign channel and type over all raw rows and over rows with a topic."""
     c = model.campaigns
-    parts = []
-    for col in ("channel", "campaign_type"):
-        for subset, df in (("all", c), ("with_topic", c.where(F.col("topic").isNotNull()))):
-            parts.append(
-                value_counts(df, col).select(
-                    F.lit(col).alias("column_name"), F.lit(subset).alias("subset"), F.col("value").cast("string"),
-                    F.col("rows").cast("bigint"),
-                )
-            )
-    return _union(parts).orderBy("column_name", "subset", F.desc("rows"), "value")
+    parts = [
+        value_frequencies(df, ["channel", "campaign_type"]).where("value IS NOT NULL").withColumn("subset", F.lit(subset))
+        for subset, df in (("all", c), ("with_topic", c.where(F.col("topic").isNotNull())))
+    ]
+    return _union(parts).select("column_name", "subset", "value", "rows").orderBy("column_name", "subset", F.desc("rows"), "value")
+
+
+# Columns of the raw tables whose values name a category.
+CATEGORICAL = {
+    "messages": ("message_type", "channel", "platform", "stream"),
+    "campaigns": ("campaign_type", "channel"),
+    "shop_events": ("event_type", "category_code", "brand"),
+}
+
+
+def category_value_counts(model: ShopModel) -> DataFrame:
+    """How often each value of each categorical raw column occurs, as stored, missing values included."""
+    parts = [
+        value_frequencies(getattr(model, table), columns).select(F.lit(table).alias("table_name"), "column_name", "value", "rows")
+        for table, columns in CATEGORICAL.items()
+    ]
+    return _union(parts)
+
+
+def column_contents(df: DataFrame, table_name: str) -> DataFrame:
+    """(table_name, column_name, data_type, row_count, null_count, distinct_count) of a table's columns, counted exactly."""
+    types = F.create_map(*[F.lit(x) for f in df.schema.fields for x in (f.name, f.dataType.simpleString())])
+    counts = value_frequencies(df, df.columns).groupBy("column_name").agg(
+        F.sum("rows").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+    )
+    every = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    known = every.join(counts, "column_name", "left").fillna(0)
+    return known.select(F.lit(table_name).alias("table_name"), "column_name", types[F.col("column_name")].alias("data_type"),
+                        "row_count", "null_count", "distinct_count")
 
 
 # Sub-type columns that should be empty under a condition: (check name, column, condition).

@@ -217,31 +217,34 @@ class AuditFailed(RuntimeError):
     """Raised by an audit with action 'fail' when some rule has violations."""
 
 
-def data_quality_audit(model: ShopModel, action: str = "warn", tables: dict[str, DataFrame] | None = None) -> DataFrame:
+def data_quality_audit(
+    model: ShopModel, path: str, action: str = "warn", tables: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """One violation count per rule of the key, not-null, reference, domain and type checks.
 
-    ``action`` is 'off' (no rows), 'warn' (return the counts) or 'fail' (return
-    the counts, but raise ``AuditFailed`` when any count is above zero; this
-    runs the audit once to decide).
+    The report is written to ``path`` and returned from there. ``action`` is
+    'off' (no checks, no rows), 'warn' (report only) or 'fail' (write the same
+    report, then raise ``AuditFailed`` if any count is above zero).
     """
     if action not in ("off", "warn", "fail"):
         raise ValueError(f"unknown audit action {action!r}")
-    tables = tables or model.relational_tables()
-    report = _union(
-        [
-            duplicate_keys(tables).select(F.lit("duplicate_keys").alias("check"), "table_name", "rule", "violations"),
-            missing_required(tables).select(F.lit("missing_required").alias("check"), "table_name", "rule", "violations"),
-            orphan_references(tables).select(F.lit("orphan_references").alias("check"), "table_name", "rule", "violations"),
-            _rule_counts("domain_violations", domain_violations(model), DOMAIN_RULES),
-            _rule_counts("type_violations", type_violations(model), TYPE_RULES),
-        ]
-    )
+    spark = model.spark
     if action == "off":
-        return report.limit(0)
-    if action == "fail":
-        bad = report.where(F.col("violations") > 0).limit(1).count()
-        if bad:
-            raise AuditFailed("data quality audit found violations")
+        report = spark.createDataFrame([], "check string, table_name string, rule string, violations bigint")
+    else:
+        tables = tables or model.relational_tables()
+        listed = {"duplicate_keys": duplicate_keys, "missing_required": missing_required, "orphan_references": orphan_references}
+        report = _union(
+            [rules(tables).select(F.lit(check).alias("check"), "table_name", "rule", "violations") for check, rules in listed.items()]
+            + [
+                _rule_counts("domain_violations", domain_violations(model), DOMAIN_RULES),
+                _rule_counts("type_violations", type_violations(model), TYPE_RULES),
+            ]
+        )
+    report.write.parquet(path)
+    report = spark.read.parquet(path)
+    if action == "fail" and report.where("violations > 0").count():
+        raise AuditFailed(f"the model breaks rules that are counted in {path}")
     return report
 
 

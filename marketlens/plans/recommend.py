@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from marketlens.model import ShopModel
 from marketlens.operators.graph import adjacency
 from marketlens.operators.keys import top_k_per_group
-from marketlens.plans.documents import event_documents
-from marketlens.plans.relational import kept_events
 
 DEFAULT_USER_ID = 500000101
 DEFAULT_K = 10
@@ -27,15 +25,6 @@ def friends_of(model: ShopModel, user_id: int = DEFAULT_USER_ID) -> DataFrame:
     return model.friend_pairs.where(F.col("friend1") == user_id).select("friend1", "friend2")
 
 
-def _events_of(model: ShopModel, users: DataFrame) -> DataFrame:
-    """Event documents of the given users (user_id).
-
-    The user is part of an event's identity, so that others' events can go before duplicates are sought.
-    """
-    events = model.shop_events.join(users, "user_id", "left_semi")
-    return event_documents(kept_events(events, model.product_variants))
-
-
 def _card_purchases(model: ShopModel) -> DataFrame:
     """Purchase events per (user_id, product_card_pk); a card has the key of its product document."""
     return (
@@ -49,7 +38,7 @@ def friend_purchase_recs(model: ShopModel, user_id: int = DEFAULT_USER_ID, k: in
     """Product cards most often bought by the user's larger-id friends."""
     friends = friends_of(model, user_id).select(F.col("friend2").alias("user_id"))
     scored = (
-        _events_of(model, friends)
+        model.events_of(friends)
         .where(F.col("event_type") == "purchase")
         .groupBy(F.col("product_pk").alias("product_card_pk"))
         .agg(F.count(F.lit(1)).alias("popularity_score"))
@@ -86,7 +75,7 @@ def _friend_interest_counts(model: ShopModel, user_id: int | None = None) -> Dat
     adj = adjacency(model.friend_pairs)
     if user_id is not None:
         adj = adj.where(F.col("user_id") == user_id)
-    events = model.event_documents if user_id is None else _events_of(model, adj.select(F.col("friend_id").alias("user_id")))
+    events = model.event_documents if user_id is None else model.events_of(adj.select(F.col("friend_id").alias("user_id")))
     touched = events.groupBy(F.col("user_id").alias("friend_id"), "product_pk").agg(F.count(F.lit(1)).alias("n"))
     return adj.join(touched, "friend_id").groupBy("user_id", "product_pk").agg(F.sum("n").alias("friend_interest"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.functions.scalar import canonical_pair, not_true, repair_uuid
-from marketlens.operators.keys import dense_index, first_seen_key, keep_first, representative
+from marketlens.operators.keys import dense_index, keep_first, representative
 from marketlens.operators.reshape import unpivot_flags
 
 TEMPLATE_KEY = ("campaign_id", "message_type", "channel")

@@ -42,10 +42,32 @@ def query_terms(spark, keywords: str) -> DataFrame:
     )
 
 
+def cards_with_code(model: ShopModel) -> DataFrame:
+    """Every product card with its product's id and category code."""
+    products = model.relational_products.select("product_pk", "product_id", "category_code")
+    return model.product_cards.join(products, "product_pk").select("product_card_pk", "product_id", "brand", "category_code")
+
+
 def match_products(model: ShopModel, code: str = DEFAULT_KEYWORDS) -> DataFrame:
     """Product cards whose product's category code equals ``code`` exactly."""
-    products = model.relational_products.where(F.col("category_code") == code).select("product_pk", "product_id", "category_code")
-    return model.product_cards.join(products, "product_pk").select("product_id", "brand", "category_code")
+    return cards_with_code(model).where(F.col("category_code") == code).drop("product_card_pk")
+
+
+def match_products_by_terms(model: ShopModel, all_of: str = "", any_of: str = "", none_of: str = "") -> DataFrame:
+    """Product cards whose category code has every term of ``all_of``, one of ``any_of`` at least and none of ``none_of``.
+
+    Each parameter is a text whose terms are found like those of a code; one
+    without terms sets no condition. A product without a code never matches.
+    The catalogue is filtered where it is read, before cards are joined.
+    """
+    cards = cards_with_code(model).where(F.col("category_code").isNotNull())
+    own = terms("category_code")
+    wanted = [terms(F.lit(text)) for text in (all_of, any_of, none_of)]
+    return cards.where(
+        (F.size(F.array_except(wanted[0], own)) == 0)
+        & ((F.size(wanted[1]) == 0) | F.arrays_overlap(wanted[1], own))
+        & ~F.arrays_overlap(wanted[2], own)
+    )
 
 
 def search_any(model: ShopModel, keywords: str = DEFAULT_KEYWORDS, index: DataFrame | None = None) -> DataFrame:

@@ -2,17 +2,20 @@
 ``raw_dir`` and returns its result as a lazy DataFrame.
 
 Jobs that write files put each run in a fresh folder under the session's
-shared checkpoint folder (``spark.checkpoint.dir``).
+shared checkpoint folder (``spark.checkpoint.dir``). Published models have one
+lasting place there for each raw folder, where a new complete set takes over
+from the one before.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.model import ShopModel, materialized
+from marketlens.model import PublishedModel, ShopModel, materialized
 from marketlens.operators.graph import adjacency, connected_components, within_hops
 from marketlens.plans import approx as AP
 from marketlens import schemas
@@ -22,11 +25,13 @@ from marketlens.plans import graph as G
 from marketlens.plans import jobs as J
 from marketlens.plans import learn as L
 from marketlens.plans import profile as P
+from marketlens.plans import published as PB
 from marketlens.plans import quality as Q
 from marketlens.plans import recommend as RC
 from marketlens.plans import search as S
 from marketlens.plans.timing import run_time_stats as _run_time_stats
-from marketlens.session import run_folder
+from marketlens.session import published_root, run_folder
+from marketlens.sources.csv_exports import read_exports
 from marketlens.streaming import clients as SC
 
 USER_ID = 500000101
@@ -135,8 +140,8 @@ def dangling_edges(spark, raw_dir):
 # --- campaigns ---
 
 
-def attributed_interactions(spark, raw_dir):
-    return C.attributed_interactions(_model(spark, raw_dir))
+def attributed_interactions(spark, raw_dir, days: int = C.DEFAULT_DAYS, as_of: dt.datetime = C.DEFAULT_AS_OF):
+    return C.attributed_interactions(_model(spark, raw_dir), days, as_of)
 
 
 def purchasing_users(spark, raw_dir):
@@ -148,24 +153,26 @@ def friend_purchases(spark, raw_dir):
     return C.friend_purchases(C.purchasing_users(C.attributed_interactions(m)), m.friend_pairs)
 
 
-def campaign_effectiveness(spark, raw_dir):
-    return C.campaign_effectiveness(_model(spark, raw_dir))
+def campaign_effectiveness(spark, raw_dir, days: int = C.DEFAULT_DAYS, as_of: dt.datetime = C.DEFAULT_AS_OF, k: int | None = C.DEFAULT_K):
+    return C.campaign_effectiveness(_model(spark, raw_dir), days, as_of, k)
 
 
-def campaign_effectiveness_corrected(spark, raw_dir):
-    return C.campaign_effectiveness(_model(spark, raw_dir), corrected=True)
+def campaign_effectiveness_corrected(
+    spark, raw_dir, days: int = C.DEFAULT_DAYS, as_of: dt.datetime = C.DEFAULT_AS_OF, k: int | None = C.DEFAULT_K
+):
+    return C.campaign_effectiveness(_model(spark, raw_dir), days, as_of, k, corrected=True)
 
 
-def social_conversion(spark, raw_dir):
-    return C.social_conversion(_model(spark, raw_dir))
+def social_conversion(spark, raw_dir, k: int | None = C.DEFAULT_K):
+    return C.social_conversion(_model(spark, raw_dir), k)
 
 
-def social_conversion_corrected(spark, raw_dir):
-    return C.social_conversion(_model(spark, raw_dir), corrected=True)
+def social_conversion_corrected(spark, raw_dir, k: int | None = C.DEFAULT_K):
+    return C.social_conversion(_model(spark, raw_dir), k, corrected=True)
 
 
-def post_campaign_purchases(spark, raw_dir):
-    return C.post_campaign_purchases(_model(spark, raw_dir), CAMPAIGN_ID)
+def post_campaign_purchases(spark, raw_dir, campaign_id: int = CAMPAIGN_ID):
+    return C.post_campaign_purchases(_model(spark, raw_dir), campaign_id)
 
 
 def post_campaign_purchases_all(spark, raw_dir):
@@ -217,44 +224,44 @@ def friend_communities(spark, raw_dir):
 # --- recommendations ---
 
 
-def friend_purchase_recs(spark, raw_dir):
-    return RC.friend_purchase_recs(_model(spark, raw_dir), USER_ID)
+def friend_purchase_recs(spark, raw_dir, user_id: int = USER_ID, k: int = RC.DEFAULT_K):
+    return RC.friend_purchase_recs(_model(spark, raw_dir), user_id, k)
 
 
-def friend_purchase_recs_all_users(spark, raw_dir):
-    return RC.friend_purchase_recs_all_users(_model(spark, raw_dir))
+def friend_purchase_recs_all_users(spark, raw_dir, k: int = RC.DEFAULT_K):
+    return RC.friend_purchase_recs_all_users(_model(spark, raw_dir), k)
 
 
-def session_views(spark, raw_dir):
-    return RC.session_views(_model(spark, raw_dir), USER_ID)
+def session_views(spark, raw_dir, user_id: int = USER_ID, user_session: str | None = None):
+    return RC.session_views(_model(spark, raw_dir), user_id, user_session)
 
 
-def friend_interest_recs(spark, raw_dir):
-    return RC.friend_interest_recs(_model(spark, raw_dir), USER_ID)
+def friend_interest_recs(spark, raw_dir, user_id: int = USER_ID, k: int = RC.DEFAULT_K):
+    return RC.friend_interest_recs(_model(spark, raw_dir), user_id, k)
 
 
-def friend_interest_recs_all_users(spark, raw_dir):
-    return RC.friend_interest_recs_all_users(_model(spark, raw_dir))
+def friend_interest_recs_all_users(spark, raw_dir, k: int = RC.DEFAULT_K):
+    return RC.friend_interest_recs_all_users(_model(spark, raw_dir), k)
 
 
 def product_purchase_counts(spark, raw_dir):
     return RC.product_purchase_counts(_model(spark, raw_dir))
 
 
-def friends_of(spark, raw_dir):
-    return RC.friends_of(_model(spark, raw_dir), USER_ID)
+def friends_of(spark, raw_dir, user_id: int = USER_ID):
+    return RC.friends_of(_model(spark, raw_dir), user_id)
 
 
-def user_product_views(spark, raw_dir):
-    return RC.user_product_views(_model(spark, raw_dir), USER_ID)
+def user_product_views(spark, raw_dir, user_id: int = USER_ID):
+    return RC.user_product_views(_model(spark, raw_dir), user_id)
 
 
 def user_product_views_all_users(spark, raw_dir):
     return RC.user_product_views_all_users(_model(spark, raw_dir))
 
 
-def recommendation_signals(spark, raw_dir):
-    return RC.recommendation_signals(_model(spark, raw_dir), USER_ID)
+def recommendation_signals(spark, raw_dir, user_id: int = USER_ID):
+    return RC.recommendation_signals(_model(spark, raw_dir), user_id)
 
 
 # --- search ---
@@ -264,20 +271,26 @@ def product_text_index(spark, raw_dir):
     return S.product_text_index(_model(spark, raw_dir))
 
 
-def match_products(spark, raw_dir):
-    return S.match_products(_model(spark, raw_dir), KEYWORDS)
+def match_products(spark, raw_dir, code: str = KEYWORDS):
+    return S.match_products(_model(spark, raw_dir), code)
 
 
-def search_any(spark, raw_dir):
-    return S.search_any(_model(spark, raw_dir), KEYWORDS)
+def match_products_by_terms(
+    spark, raw_dir, all_of: str = "electronics", any_of: str = "headset speaker camera", none_of: str = "action"
+):
+    return S.match_products_by_terms(_model(spark, raw_dir), all_of, any_of, none_of)
 
 
-def search_bm25(spark, raw_dir):
-    return S.search_bm25(_model(spark, raw_dir), KEYWORDS)
+def search_any(spark, raw_dir, keywords: str = KEYWORDS):
+    return S.search_any(_model(spark, raw_dir), keywords)
 
 
-def full_text_search(spark, raw_dir):
-    return S.full_text_search(_model(spark, raw_dir), KEYWORDS)
+def search_bm25(spark, raw_dir, keywords: str = KEYWORDS):
+    return S.search_bm25(_model(spark, raw_dir), keywords)
+
+
+def full_text_search(spark, raw_dir, keywords: str = KEYWORDS):
+    return S.full_text_search(_model(spark, raw_dir), keywords)
 
 
 # --- profiling and quality ---
@@ -291,6 +304,10 @@ def campaign_value_counts(spark, raw_dir):
     return P.campaign_value_counts(_model(spark, raw_dir))
 
 
+def category_value_counts(spark, raw_dir):
+    return P.category_value_counts(_model(spark, raw_dir))
+
+
 def subtype_column_leaks(spark, raw_dir):
     return P.subtype_column_leaks(_model(spark, raw_dir))
 
@@ -332,7 +349,7 @@ AUDIT_WRITTEN = ("events",)
 
 
 def data_quality_audit(spark, raw_dir, action: str = "warn"):
-    """The audit report, also written as a table in a fresh run folder.
+    """The audit report, written as a table in a fresh run folder and read from there.
 
     Each check reads its tables several times (once per key, reference and
     not-null rule), so the events table is written once first and the checks
@@ -342,10 +359,7 @@ def data_quality_audit(spark, raw_dir, action: str = "warn"):
     tables = model.relational_tables()
     for name in AUDIT_WRITTEN:
         tables[name] = materialized(tables[name], f"audit_{name}")
-    report = Q.data_quality_audit(model, action, tables=tables)
-    path = f"{run_folder(spark, 'data_quality_audit')}/report"
-    report.write.parquet(path)
-    return spark.read.parquet(path)
+    return Q.data_quality_audit(model, f"{run_folder(spark, 'data_quality_audit')}/report", action, tables=tables)
 
 
 def device_owner_conflicts(spark, raw_dir):
@@ -356,17 +370,45 @@ def device_owner_conflicts(spark, raw_dir):
 
 
 def load_relational_model(spark, raw_dir):
-    counts, _ = J.load_relational_model(spark, _model(spark, raw_dir), run_folder(spark, "relational_model"))
+    counts, _ = J.load_relational_model(spark, _model(spark, raw_dir), published_root(spark, "relational", raw_dir))
     return counts
 
 
+def ask_published_model(
+    spark,
+    raw_dir,
+    user_id: int = USER_ID,
+    code: str = KEYWORDS,
+    days: int = C.DEFAULT_DAYS,
+    as_of: dt.datetime = C.DEFAULT_AS_OF,
+    k: int = C.DEFAULT_K,
+):
+    """Publish the relational model, then answer campaign, recommendation and search questions from it alone.
+
+    To ask again without publishing, use ``published_answers``.
+    """
+    load_relational_model(spark, raw_dir)
+    return published_answers(spark, raw_dir, user_id, code, days, as_of, k)
+
+
+def published_answers(spark, raw_dir, *question, **arguments):
+    """Answers from the newest complete set that was published for ``raw_dir``; see ``marketlens.plans.published.ask``."""
+    return PB.ask(PublishedModel.newest(spark, published_root(spark, "relational", raw_dir)), *question, **arguments)
+
+
+def load_csv_exports(spark, folder: str, files: dict[str, str] | None = None):
+    """Publish the relational model from the CSV exports in ``folder`` and describe each column that was read."""
+    contents, _ = J.load_csv_exports(spark, read_exports(spark, folder, files), published_root(spark, "relational", folder))
+    return contents
+
+
 def load_document_model(spark, raw_dir):
-    counts, _ = J.load_document_model(spark, _model(spark, raw_dir), run_folder(spark, "document_model"))
+    counts, _ = J.load_document_model(spark, _model(spark, raw_dir), published_root(spark, "document", raw_dir))
     return counts
 
 
 def load_graph_model(spark, raw_dir):
-    counts, _ = J.load_graph_model(spark, _model(spark, raw_dir), run_folder(spark, "graph_model"))
+    counts, _ = J.load_graph_model(spark, _model(spark, raw_dir), published_root(spark, "graph", raw_dir))
     return counts
 
 
@@ -376,7 +418,7 @@ def documents_round_trip(spark, raw_dir):
 
 def document_shape_violations(spark, raw_dir):
     """Write the document model, then validate every written document against its collection's shape."""
-    _, version = J.load_document_model(spark, _model(spark, raw_dir), run_folder(spark, "document_model"))
+    _, version = J.load_document_model(spark, _model(spark, raw_dir), published_root(spark, "document", raw_dir))
     return DS.document_shape_violations(spark, {name: f"{version}/{name}" for name in schemas.DOCUMENTS})
 
 
@@ -384,13 +426,13 @@ def graph_round_trip(spark, raw_dir):
     return J.graph_round_trip(spark, _model(spark, raw_dir), run_folder(spark, "graph_round_trip"))
 
 
-def cascade_delete_campaigns(spark, raw_dir):
-    return J.cascade_delete_campaigns(spark, _model(spark, raw_dir), run_folder(spark, "cascade_delete"), "sms")
+def cascade_delete_campaigns(spark, raw_dir, channel: str = "sms"):
+    return J.cascade_delete_campaigns(spark, _model(spark, raw_dir), run_folder(spark, "cascade_delete"), channel)
 
 
-def write_clustered_events(spark, raw_dir):
+def write_clustered_events(spark, raw_dir, user_id: int = USER_ID):
     path = J.write_clustered_events(spark, _model(spark, raw_dir), run_folder(spark, "clustered_events"))
-    return J.lookup_user_events(spark, path, USER_ID)
+    return J.lookup_user_events(spark, path, user_id)
 
 
 def merge_clients_incremental(spark, raw_dir, batch_rows: int = 2000):

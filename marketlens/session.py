@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/marketlens/{job}/{new_run_id()}"
 
 
+def published_root(spark: SparkSession, model: str, raw_dir: str) -> str:
+    """The folder that holds every published version of one model of one raw folder."""
+    source = hashlib.sha256(raw_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/marketlens/published/{model}-{source}"
+
+
 def written_once(df: DataFrame, name: str) -> DataFrame:
     """``df`` computed once, written under the shared checkpoint root and read back.
 
@@ -72,3 +79,12 @@ def written_once(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, f"materialized/{name}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once (see ``written_once``), or left lazy when the session names no shared folder."""
+    try:
+        checkpoint_root(df.sparkSession)
+    except RuntimeError:
+        return df
+    return written_once(df, name)
