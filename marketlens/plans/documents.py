@@ -43,12 +43,16 @@ def nested_behaviours(behaviors: DataFrame) -> DataFrame:
     return nest(behaviors, ["message_id"], ["type", "happened_first_time", "happened_last_time"], order, "behaviors")
 
 
+def message_heads(messages: DataFrame) -> DataFrame:
+    """The message documents without their behaviours: the first raw row of each repaired message id."""
+    repaired = messages.withColumn("message_id", repair_uuid("message_id"))
+    return keep_first(repaired.select(*MESSAGE_FIELDS, "row_ord"), ["message_id"]).drop("row_ord")
+
+
 def message_documents(messages: DataFrame, behaviors: DataFrame) -> DataFrame:
     """One document per repaired message id: scalars from its first raw row,
     behaviours from all its raw rows, repeats included, ``[]`` when none."""
-    repaired = messages.withColumn("message_id", repair_uuid("message_id"))
-    firsts = keep_first(repaired.select(*MESSAGE_FIELDS, "row_ord"), ["message_id"]).drop("row_ord")
-    docs = firsts.join(nested_behaviours(behaviors), "message_id", "left")
+    docs = message_heads(messages).join(nested_behaviours(behaviors), "message_id", "left")
     return with_empty_default(docs, "behaviors", BEHAVIOUR_TYPE).select(*MESSAGE_FIELDS, "behaviors")
 
 

@@ -11,7 +11,9 @@ cuts the lineage and keeps executors from recomputing them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,24 +131,25 @@ def documents_round_trip(spark: SparkSession, model: ShopModel, root: str) -> Da
 
 @dataclass(frozen=True)
 class GraphFrame:
-    """One node or edge set: its rows, their id columns, and the same rows with bulk-import headers."""
+    """One node or edge set, its id columns, and the label of the nodes that each of them names."""
 
     kind: str
     ids: tuple[str, ...]
+    labels: tuple[str, ...]
     frame: DataFrame
-    headed: DataFrame
+    with_headers: Callable[[DataFrame], DataFrame]
 
 
 def graph_frames(model: ShopModel) -> dict[str, GraphFrame]:
     """The five node and nine edge sets by label or type, each written once."""
     frames = {}
     for label, ns in G.node_sets(model).items():
-        frame = materialized(ns.frame, f"graph-{label}")
-        frames[label] = GraphFrame("node", (ns.id_col,), frame, graph_io.node_frame(frame, ns.id_col, label))
+        headers = partial(graph_io.node_frame, id_col=ns.id_col, label=label)
+        frames[label] = GraphFrame("node", (ns.id_col,), (label,), materialized(ns.frame, f"graph-{label}"), headers)
     for etype, es in G.edge_sets(model).items():
+        names = {"edge_type": etype, "start": es.start, "end": es.end, "src_name": es.src_col, "dst_name": es.dst_col}
         frame = materialized(es.frame, f"graph-{etype}")
-        headed = graph_io.edge_frame(frame, etype, es.start, es.end, es.src_col, es.dst_col)
-        frames[etype] = GraphFrame("edge", ("src", "dst"), frame, headed)
+        frames[etype] = GraphFrame("edge", ("src", "dst"), (es.start, es.end), frame, partial(graph_io.edge_frame, **names))
     return frames
 
 
@@ -174,7 +177,7 @@ def load_graph_model(spark: SparkSession, model: ShopModel, root: str) -> tuple[
 
     version, counts = publish(
         spark,
-        {name: own.headed for name, own in frames.items()},
+        {name: own.with_headers(own.frame) for name, own in frames.items()},
         root,
         writer=graph_io.write_graph_csv,
         reader=lambda s, p: graph_io.load_graph_csv(s, p)[0],
@@ -189,7 +192,7 @@ def graph_round_trip(spark: SparkSession, model: ShopModel, root: str) -> DataFr
     frames = graph_frames(model)
     version = f"{root.rstrip('/')}/v-{new_run_id()}"
     for name, own in frames.items():
-        graph_io.write_graph_csv(own.headed, f"{version}/{name}")
+        graph_io.write_graph_csv(own.with_headers(own.frame), f"{version}/{name}")
     return _compare_graph(spark, frames, version)
 
 

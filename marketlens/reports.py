@@ -21,6 +21,7 @@ from marketlens.plans import approx as AP
 from marketlens import schemas
 from marketlens.plans import campaigns as C
 from marketlens.plans import document_shapes as DS
+from marketlens.plans import erasure as E
 from marketlens.plans import graph as G
 from marketlens.plans import jobs as J
 from marketlens.plans import learn as L
@@ -29,6 +30,7 @@ from marketlens.plans import published as PB
 from marketlens.plans import quality as Q
 from marketlens.plans import recommend as RC
 from marketlens.plans import search as S
+from marketlens.plans import shopping as SH
 from marketlens.plans.timing import run_time_stats as _run_time_stats
 from marketlens.session import published_root, run_folder
 from marketlens.sources.csv_exports import read_exports
@@ -183,6 +185,10 @@ def campaign_funnel(spark, raw_dir):
     return C.campaign_funnel(_model(spark, raw_dir))
 
 
+def campaign_revenue(spark, raw_dir, days: int = C.DEFAULT_DAYS):
+    return SH.campaign_revenue(_model(spark, raw_dir), days)
+
+
 def campaign_report(spark, raw_dir):
     """Effectiveness, purchases per product and post-campaign purchases as one long result."""
     m = _model(spark, raw_dir)
@@ -221,6 +227,23 @@ def friend_communities(spark, raw_dir):
     )
 
 
+def friend_communities_sizes(spark, raw_dir):
+    """How many friend communities there are of each size, and how many users they hold."""
+    users = friend_communities(spark, raw_dir).groupBy(F.col("component_size").alias("community_size")).agg(F.count(F.lit(1)).alias("users"))
+    return users.select("community_size", F.expr("users div community_size").alias("communities"), "users")
+
+
+# --- shop behaviour ---
+
+
+def products_bought_together(spark, raw_dir):
+    return SH.products_bought_together(_model(spark, raw_dir))
+
+
+def abandoned_carts(spark, raw_dir):
+    return SH.abandoned_carts(_model(spark, raw_dir))
+
+
 # --- recommendations ---
 
 
@@ -412,6 +435,12 @@ def load_graph_model(spark, raw_dir):
     return counts
 
 
+def erase_user(spark, raw_dir, user_id: int = USER_ID):
+    """Publish all three models without one person, and report what each of their sets lost."""
+    roots = {model: published_root(spark, model, raw_dir) for model in ("relational", "document", "graph")}
+    return E.erase_user(spark, _model(spark, raw_dir), user_id, roots)
+
+
 def documents_round_trip(spark, raw_dir):
     return J.documents_round_trip(spark, _model(spark, raw_dir), run_folder(spark, "documents_round_trip"))
 
