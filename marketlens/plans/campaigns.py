@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.functions.scalar import percent, repair_uuid, user_from_client
-from marketlens.model import ShopModel, materialized
+from marketlens.model import ShopModel
 from marketlens.operators.graph import adjacency
+from marketlens.plans.documents import message_heads
+from marketlens.session import materialized
 
 DEFAULT_AS_OF = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
 DEFAULT_DAYS = 30
@@ -195,10 +197,6 @@ def campaign_effectiveness(
     return _finish(totals, social_part, k)
 
 
-def _has_behaviour(kind: str):
-    return F.exists("behaviors", lambda b: b["type"] == kind)
-
-
 def social_conversion(model: ShopModel, k: int | None = DEFAULT_K, corrected: bool = False) -> DataFrame:
     """Document-model campaign metrics over purchasers with a friend who also
     bought under the same campaign; no time window.
@@ -208,19 +206,24 @@ def social_conversion(model: ShopModel, k: int | None = DEFAULT_K, corrected: bo
     the survivor with the smallest message id. ``corrected`` drops both.
     """
     key = ["campaign_id", "campaign_type"]
-    docs = model.message_documents
     keys = model.campaign_documents.select(F.col("id").alias("campaign_id"), "campaign_type").distinct()
+    # The few messages with a purchase are found by their behaviours first; no document is nested.
+    did = lambda *kinds: F.max(F.col("type").isin(*kinds))
+    bought = (
+        model.message_behaviors.groupBy("message_id")
+        .agg(did("opened", "clicked").alias("engaged"), did("purchased").alias("bought"))
+        .where("bought")
+    )
     buyers = (
-        docs.select(
+        message_heads(model.messages)
+        .select(
             F.col("campaign_id").cast("bigint").alias("campaign_id"),
             F.col("message_type").alias("campaign_type"),
             "message_id",
             "client_id",
             user_from_client("client_id").alias("user_id"),
-            (_has_behaviour("opened") | _has_behaviour("clicked")).alias("engaged"),
-            _has_behaviour("purchased").alias("bought"),
         )
-        .where(F.col("bought"))
+        .join(bought, "message_id")
         .join(keys, key, "left_semi")
     )
     # Purchased messages are a small share of all messages, and every count
@@ -301,23 +304,27 @@ def recipients(model: ShopModel, campaign_id: int | None = None) -> DataFrame:
     return sends.join(owners, "client_id").groupBy("campaign_id", "user_id").agg(F.min("sent_at").alias("t0"))
 
 
+def _products_bought_after(model: ShopModel, received: DataFrame) -> DataFrame:
+    """Per row of ``recipients``, the distinct products its user bought strictly after the first send.
+
+    A product counts if its last purchase came after the send, so a user's
+    purchases shrink to one row per product before they meet the campaigns.
+    """
+    last = (
+        model.event_documents.where(F.col("event_type") == "purchase")
+        .groupBy("user_id", "product_pk")
+        .agg(F.max("event_time").alias("last_at"))
+    )
+    after = received.join(last, "user_id").where(F.col("last_at") > F.col("t0"))
+    return after.groupBy("campaign_id", "user_id").agg(F.count(F.lit(1)).alias("purchased_products"))
+
+
 def post_campaign_purchases_all(model: ShopModel) -> DataFrame:
     """Per campaign id and recipient, distinct products bought strictly after the first send."""
-    purchases = model.event_documents.where(F.col("event_type") == "purchase").select(
-        "user_id", "product_pk", "event_time"
-    )
-    after = recipients(model).join(purchases, "user_id").where(F.col("event_time") > F.col("t0"))
-    return after.groupBy("campaign_id", "user_id").agg(F.count_distinct("product_pk").alias("purchased_products"))
+    return _products_bought_after(model, recipients(model))
 
 
 def post_campaign_purchases(model: ShopModel, campaign_id: int = DEFAULT_CAMPAIGN_ID) -> DataFrame:
     """For one campaign id: distinct products each recipient bought after the first send."""
-    purchases = model.event_documents.where(F.col("event_type") == "purchase").select(
-        "user_id", "product_pk", "event_time"
-    )
-    after = recipients(model, campaign_id).join(purchases, "user_id").where(F.col("event_time") > F.col("t0"))
-    return (
-        after.groupBy("user_id")
-        .agg(F.count_distinct("product_pk").alias("purchased_products"))
-        .orderBy(F.desc("purchased_products"), "user_id")
-    )
+    found = _products_bought_after(model, recipients(model, campaign_id)).select("user_id", "purchased_products")
+    return found.orderBy(F.desc("purchased_products"), "user_id")

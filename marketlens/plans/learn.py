@@ -1,6 +1,5 @@
-"""Learned models on Spark MLlib: purchase propensity of a send and product
-affinity of a user. Features are built with DataFrame operations; training and
-scoring run distributed in MLlib."""
+"""Purchase propensity of a send, learned with Spark MLlib. Features are built
+with DataFrame operations; training and scoring run distributed."""
 
 from __future__ import annotations
 
@@ -8,8 +7,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.scalar import user_from_client
@@ -68,50 +66,3 @@ def purchase_propensity(model: ShopModel) -> DataFrame:
     fitted = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(ex.where(~F.col("held_out")))
     scored = fitted.transform(ex.where(F.col("held_out")))
     return scored.select("message_id", F.col("label").cast("int"), vector_to_array("probability")[1].alias("probability"))
-
-
-def product_affinity_recs(model: ShopModel, k: int = 10, rank: int = 16, max_iter: int = 10) -> DataFrame:
-    """Per user, ``k`` products they are likely to buy, from implicit-feedback ALS.
-
-    Confidence per (user, product) weighs views 1, carts 3 and purchases 5 over
-    the de-duplicated events of all users. Products the user already bought are
-    left out of their recommendations.
-    """
-    weight = (
-        F.when(F.col("event_type") == "purchase", 5.0)
-        .when(F.col("event_type") == "cart", 3.0)
-        .when(F.col("event_type") == "view", 1.0)
-        .otherwise(0.0)
-    )
-    events = model.event_documents
-    ratings = (
-        events.groupBy("user_id", "product_pk")
-        .agg(F.sum(weight).alias("rating"), F.max((F.col("event_type") == "purchase").cast("int")).alias("bought"))
-        .where(F.col("rating") > 0)
-    )
-    # ALS needs int ids; product_pk is dense from 1, user ids are 9-digit ints.
-    als = ALS(
-        userCol="user_id",
-        itemCol="item",
-        ratingCol="rating",
-        implicitPrefs=True,
-        rank=rank,
-        maxIter=max_iter,
-        regParam=0.05,
-        coldStartStrategy="drop",
-        seed=7,
-    )
-    data = ratings.withColumn("item", F.col("product_pk").cast("int"))
-    fitted = als.fit(data)
-    bought = ratings.where(F.col("bought") == 1).select("user_id", "product_pk")
-    # Bought products leave the list afterwards, so it must be longer by the most that any user bought.
-    most = bought.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
-    recs = fitted.recommendForAllUsers(k + most)
-    flat = recs.select("user_id", F.explode("recommendations").alias("r")).select(
-        "user_id", F.col("r.item").cast("bigint").alias("product_pk"), F.col("r.rating").alias("score")
-    )
-    fresh = flat.join(bought, ["user_id", "product_pk"], "left_anti")
-    w = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_pk")
-    return fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
-        "user_id", F.col("rank").cast("int"), "product_pk", "score"
-    )

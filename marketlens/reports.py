@@ -15,8 +15,9 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.model import PublishedModel, ShopModel, materialized
+from marketlens.model import PublishedModel, ShopModel
 from marketlens.operators.graph import adjacency, connected_components, within_hops
+from marketlens.plans import affinity as AF
 from marketlens.plans import approx as AP
 from marketlens import schemas
 from marketlens.plans import campaigns as C
@@ -32,7 +33,7 @@ from marketlens.plans import recommend as RC
 from marketlens.plans import search as S
 from marketlens.plans import shopping as SH
 from marketlens.plans.timing import run_time_stats as _run_time_stats
-from marketlens.session import published_root, run_folder
+from marketlens.session import materialized, published_root, run_folder
 from marketlens.sources.csv_exports import read_exports
 from marketlens.streaming import clients as SC
 
@@ -492,7 +493,20 @@ def purchase_propensity(spark, raw_dir):
 
 
 def product_affinity_recs(spark, raw_dir):
-    return L.product_affinity_recs(_model(spark, raw_dir))
+    return AF.product_affinity_recs(_model(spark, raw_dir).event_documents)
+
+
+def product_affinity_recs_eval(spark, raw_dir, k: int = 10):
+    """Each buyer's last purchase against recommendations learned without it.
+
+    The grades are written to a fresh run folder and read from there; beside them lies
+    ``hit_shares``, the share of hits and that of recommending the same best sellers to everybody.
+    """
+    events, folder = _model(spark, raw_dir).event_documents, run_folder(spark, "affinity_grades")
+    AF.grade_affinity(events, k).write.parquet(f"{folder}/grades")
+    grades = spark.read.parquet(f"{folder}/grades")
+    AF.hit_shares(events, grades, k).write.parquet(f"{folder}/hit_shares")
+    return grades
 
 
 def run_time_stats(spark, raw_dir, runs: int = 3):

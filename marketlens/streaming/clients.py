@@ -8,8 +8,9 @@ twice changes nothing) and independent of how the two inputs interleave. The
 clients view takes user and device from the sends side once it exists, else
 from the first purchase side, and the date from the first purchase side.
 
-Every merge writes a new numbered version of the table; the newest complete
-version is the table, and a restart resumes after it.
+A batch costs what it holds, not what the table holds: its rows are written
+beside the table, readers merge them in, and every so many batches all are
+written as one table. A restart resumes after the last complete batch.
 """
 
 from __future__ import annotations
@@ -17,8 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.session import new_run_id
 from marketlens.sources.publish import list_children, path_exists
 
+#: Batches after which they are merged into one table.
+MERGE_EVERY = 32
+
 STATE_COLUMNS = (
     "client_id",
     "m_ord",
@@ -97,33 +102,48 @@ def clients_view(state: DataFrame) -> DataFrame:
     )
 
 
-def _version_name(batch_no: int) -> str:
-    return f"v-{batch_no:09d}"
+def _complete(spark: SparkSession, root: str, kind: str) -> dict[int, str]:
+    """The finished folders of one kind ('batch' or 'merged') by the number of their last batch.
+
+    Every attempt has a folder of its own, so one that was stopped half way is
+    passed over and blocks nobody. Finished attempts of one batch are equal.
+    """
+    found = {}
+    for name in list_children(spark, root):
+        if name.startswith(f"{kind}-") and path_exists(spark, f"{root}/{name}/_SUCCESS"):
+            found[int(name.split("-")[1])] = f"{root}/{name}"
+    return found
+
+
+def _write(df: DataFrame, root: str, kind: str, batch_no: int) -> None:
+    df.write.mode("errorifexists").parquet(f"{root}/{kind}-{batch_no:09d}-{new_run_id()}")
 
 
 def last_applied(spark: SparkSession, root: str) -> int:
-    """Number of the last batch whose merged version is complete, or -1."""
-    done = [
-        int(n[2:]) for n in list_children(spark, root)
-        if n.startswith("v-") and path_exists(spark, f"{root}/{n}/_SUCCESS")
-    ]
-    return max(done) if done else -1
+    """Number of the last batch that was written completely, or -1."""
+    return max([-1, *_complete(spark, root, "batch")])
 
 
 def read_state(spark: SparkSession, root: str) -> DataFrame:
-    last = last_applied(spark, root)
-    if last < 0:
-        return spark.createDataFrame([], EMPTY_STATE)
-    return spark.read.parquet(f"{root}/{_version_name(last)}")
+    """The table after the last applied batch: what was merged so far, and the batches since."""
+    merged = _complete(spark, root, "merged")
+    base = max([-1, *merged])
+    later = [path for number, path in _complete(spark, root, "batch").items() if number > base]
+    state = spark.read.schema(EMPTY_STATE).parquet(merged[base]) if merged else spark.createDataFrame([], EMPTY_STATE)
+    return merge_state(state, spark.read.schema(EMPTY_STATE).parquet(*later)) if later else state
 
 
 def apply_batch(spark: SparkSession, root: str, batch_no: int, messages: DataFrame | None,
-                first_purchases: DataFrame | None) -> bool:
-    """Merge batch ``batch_no`` into the table under ``root``; skip it if already applied."""
+                first_purchases: DataFrame | None, merge_every: int = MERGE_EVERY) -> bool:
+    """Add batch ``batch_no`` to the table under ``root``; skip it if already applied.
+
+    Only the batch's own clients are written. After ``merge_every`` batches, all are merged into one table.
+    """
     if batch_no <= last_applied(spark, root):
         return False
-    merged = merge_state(read_state(spark, root), batch_state(messages, first_purchases))
-    merged.write.mode("errorifexists").parquet(f"{root}/{_version_name(batch_no)}")
+    _write(batch_state(messages, first_purchases), root, "batch", batch_no)
+    if batch_no - max([-1, *_complete(spark, root, "merged")]) >= merge_every:
+        _write(read_state(spark, root), root, "merged", batch_no)
     return True
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens import reports
 from marketlens.model import ShopModel
+from marketlens.plans import affinity
 from marketlens.plans.campaigns import campaign_sends
 from marketlens.plans.reference_sql import reference_queries
 from marketlens.plans.timing import run_time_stats
@@ -81,8 +82,8 @@ def test_delay_quantiles_rank_error(spark, folder):
             lo = np.searchsorted(values, est, side="left") + 1
             hi = np.searchsorted(values, est, side="right")
             target = q * n
-            # Ranks are whole numbers; allow the rounding of q * n to one.
-            slack = max(0.01 * n, 1.0)
+            # Ranks are whole numbers, so in small groups the nearest one may be further away.
+            slack = max(0.01 * n, abs(q * n - max(round(q * n), 1)))
             assert lo - slack <= target <= hi + slack, (kind, q)
 
 
@@ -148,6 +149,27 @@ def test_product_affinity_recs_shape(spark, sf0001):
     assert not bought & {(r.user_id, r.product_pk) for r in rows}
 
 
+def test_recommendations_beat_best_sellers(spark, sf001):
+    """Held-out purchases, recomputed in DuckDB, are hit more often than by recommending the same products to everybody."""
+    events = ShopModel.from_dir(spark, sf001).event_documents
+    grades = affinity.grade_affinity(events).cache()
+    con = duck(sf001)
+    con.execute(f"CREATE TABLE ev AS {reference_queries()['event_documents']}")
+    con.execute("""CREATE TABLE held AS SELECT user_id, product_pk, event_time FROM ev WHERE event_type = 'purchase'
+                   QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY event_time DESC, product_pk) = 1""")
+    held = dict(con.execute("SELECT user_id, product_pk FROM held").fetchall())
+    rows = grades.collect()
+    assert {r.user_id: r.held_out_product_pk for r in rows} == held and len(rows) == len(held)
+    assert all(len(set(r.recommended)) == 10 and r.hit == (r.held_out_product_pk in r.recommended) for r in rows)
+    top = """SELECT product_pk FROM ev LEFT JOIN held h USING (user_id) WHERE event_type = 'purchase' AND (h.user_id IS NULL OR ev.event_time < h.event_time)
+             GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 10"""
+    best = {pk for (pk,) in con.execute(top.replace("SELECT product_pk", "SELECT ev.product_pk")).fetchall()}
+    shares = affinity.hit_shares(events, grades).first()
+    assert shares.baseline_hits == pytest.approx(sum(pk in best for pk in held.values()) / len(held))
+    assert shares.hits == pytest.approx(sum(r.hit for r in rows) / len(rows))
+    assert shares.hits >= 1.1 * shares.baseline_hits
+
+
 def test_run_time_stats_summarises_runs(spark):
     ticks = iter(float(x) for x in (0, 1, 10, 13, 20, 22))
     df = run_time_stats(spark, {"q": lambda: spark.range(3)}, runs=3, clock=lambda: next(ticks))
