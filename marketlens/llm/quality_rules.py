@@ -25,8 +25,9 @@ MAX_REPEATED_PERCENT = 50
 #: Character classes of a histogram: capital letters, other letters, and all else that is no white space.
 CLASSES = 3
 COMMON_WORDS = 40
-#: Letters of scripts that put no spaces between words; each counts as a word.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: Letters of scripts that put no spaces between words; each counts as a word. All lie beyond U+0E00,
+#: which is far quicker to tell than a letter's script.
+UNSPACED = r"(?=[\x{E00}-\x{10FFFF}])[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 MIN_COMMON_WORDS = 30
 MAX_CLASS_DISTANCE = 0.2
 MAX_WORD_DISTANCE = 0.65
@@ -36,6 +37,13 @@ def _text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def _without(text: Column, characters: str) -> Column:
+    """``text`` without the given ASCII characters. Single replacements work on bytes, unlike a translation."""
+    for character in characters:
+        text = F.replace(text, F.lit(character), F.lit(""))
+    return text
+
+
 def _repeated_words(words: Column) -> Column:
     """Words of the array that lie in 3-word windows occurring twice or more, the first occurrence included."""
     windows = F.when(F.size(words) < 3, F.array().cast("array<bigint>")).otherwise(
@@ -70,13 +78,13 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     holds a word and equals an earlier line. All are 0 for a null text.
     """
     words = F.array_remove(F.split(_text(), f"{SPACE}+"), "")
-    lines = F.filter(F.split(_text(), "\n"), lambda line: F.length(F.translate(line, ASCII_SPACE, "")) > 0)
+    lines = F.filter(F.split(_text(), "\n"), lambda line: F.btrim(line, F.lit(ASCII_SPACE)) != "")
     counts = let(words, lambda w: F.struct(F.size(w).alias("words"), _repeated_words(w).alias("repeated")))
     return docs.withColumn("_counts", counts).select(
         *docs.columns,
         F.col("_counts.words").cast("long").alias("n_words"),
-        F.length(F.translate(_text(), ASCII_SPACE, "")).cast("long").alias("word_chars"),
-        (F.length(_text()) - F.length(F.translate(_text(), SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        F.length(_without(_text(), ASCII_SPACE)).cast("long").alias("word_chars"),
+        (F.length(_text()) - F.length(_without(_text(), SYMBOLS))).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         F.col("_counts.repeated").cast("long").alias("n_repeat_words"),
     )
@@ -134,21 +142,26 @@ def measured_texts(docs: DataFrame) -> DataFrame:
     null. The table is written, since both the references and the verdicts read it.
     """
 
+    def is_common(word: Column) -> Column:
+        """Most words are longer than any common one, which spares looking through the list."""
+        return (F.octet_length(word) <= F.col("_longest")) & F.array_contains("_common", word)
+
     def histograms(letters: Column) -> Column:
         capitals = F.length(F.regexp_replace(letters, r"[^\p{Lu}]+", ""))
         return F.struct(
             capitals.alias("capitals"),
-            F.length(F.translate(letters, " ", "")).alias("letters"),
-            _histogram(F.filter(_words(letters), lambda w: F.array_contains("_common", w))).alias("common_words"),
+            F.length(_without(letters, " ")).alias("letters"),
+            _histogram(F.filter(_words(letters), is_common)).alias("common_words"),
         )
 
-    common = broadcast_if_small(_with_all(_common_words(docs), "_common"))
+    common = _with_all(_common_words(docs), "_common")
+    common = broadcast_if_small(common.withColumn("_longest", F.array_max(F.transform("_common", F.octet_length))))
     found = text_statistics(docs.join(common, F.col("lang").eqNullSafe(F.col("_lang")), "left"))
     found = found.withColumn("_found", let(_letters(), histograms))
     capitals, letters = F.col("_found.capitals"), F.col("_found.letters")
     classes = F.array(capitals, letters - capitals, F.greatest(F.col("word_chars").cast("int") - letters, F.lit(0)))
     found = found.withColumn("classes", classes).withColumn("common_words", F.col("_found.common_words"))
-    return written_once(found.drop("text", "_found", "_common", "_lang"), "text-measures")
+    return written_once(found.drop("text", "_found", "_common", "_longest", "_lang"), "text-measures")
 
 
 def language_references(measured: DataFrame) -> DataFrame:
