@@ -64,10 +64,15 @@ def hilbert_shards(
     one cell are ordered by ``ties``, which should tell most rows apart. Shards
     hold equal numbers of rows, give or take one, whatever the values. The
     grid has ``2**(bits * len(dimensions))`` cells; their curve indexes are
-    joined as a table.
+    joined as a table. Columns of ``df`` named ``shard`` or ``slot`` are replaced.
     """
     spark = df.sparkSession
-    measured = written_once(df.withColumns({f"_dim_{name}": value.cast("double") for name, value in dimensions.items()}), "hilbert-rows")
+    measured = df.select(
+        F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_row"),
+        *[value.cast("double").alias(f"_dim_{name}") for name, value in dimensions.items()],
+        *[F.col(name).alias(f"_tie_{i}") for i, name in enumerate(ties)],
+    )
+    measured = written_once(measured, "hilbert-rows")
     shares = [step / (1 << bits) for step in range(1, 1 << bits)]
     summary = measured.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -82,11 +87,11 @@ def hilbert_shards(
     cells = [(*cell, hilbert_index(cell, bits)) for cell in product(range(1 << bits), repeat=len(dimensions))]
     grid = spark.createDataFrame(cells, ", ".join([*(f"{c} int" for c in steps), "_curve int"]))
     on_curve = measured.withColumns(steps).join(F.broadcast(grid), list(steps)).drop(*steps)
-    ranked = with_running_totals(on_curve.withColumn("_one", F.lit(1)), ["_curve", *ties], {"_rank": "_one"}, "hilbert-order")
+    ranked = with_running_totals(on_curve.withColumn("_one", F.lit(1)), ["_curve", *[f"_tie_{i}" for i in range(len(ties))]], {"_rank": "_one"}, "hilbert-order")
     rows = max(summary["rows"], 1)
     shard = F.expr(f"_rank * {shards} div {rows}")
     return ranked.select(
-        *df.columns,
+        *[F.col("_row").getField(c).alias(c) for c in df.columns if c not in ("shard", "slot")],
         shard.cast("int").alias("shard"),
         (F.col("_rank") - F.expr(f"((_rank * {shards} div {rows}) * {rows} + {shards} - 1) div {shards}")).alias("slot"),
     )

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import SPACE, WORD, let, with_running_totals
+from marketlens.llm.tables import SPACE, WORD, let, set_aside, with_running_totals
 from marketlens.operators.joins import broadcast_if_small
 from marketlens.session import written_once
 
@@ -35,11 +35,13 @@ MULTIPLIERS = (1_000_003, 1_299_709, 1_499_977)
 @dataclass(frozen=True)
 class Mixture:
     """``sources``: size and target of each; ``rows``: the input with its source number
-    ``source_no`` and place ``at``; ``pieces``: what the mix takes, in words of a row."""
+    ``source_no`` and place ``at``; ``pieces``: what the mix takes, in words of a row;
+    ``columns``: what gives back the columns of the input from ``rows``."""
 
     sources: DataFrame
     rows: DataFrame
     pieces: DataFrame
+    columns: dict[str, Column]
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: float = MAX_REPEATS) -> DataFrame:
@@ -148,18 +150,20 @@ def _slots(sources: DataFrame, block_words: int, shard_slots: int) -> DataFrame:
 
 def mix_sources(
     docs: DataFrame,
+    size: Column | str = "size",
     weights: Sequence[float] = WEIGHTS,
     max_repeats: float = MAX_REPEATS,
     block_words: int = BLOCK_WORDS,
     shard_slots: int = SLOTS_PER_SHARD,
 ) -> Mixture:
-    """Mix the rows of ``docs``, which must hold ``doc_id``, ``source`` and ``size`` (words, not null).
+    """Mix the rows of ``docs``, which must hold ``doc_id`` and ``source``; ``size`` is their number of words, never null.
 
-    Other columns are carried along. A null source is a source of its own.
+    All columns are carried along, whatever their names. A null source is a source of its own.
     Rows of size 0 take no part. ``pieces`` has a row for each run of words of
     one input row in one slot: ``shard, slot, epoch, at, first_word, n_words``;
     ``at`` names the row. The same input gives the same mix.
     """
+    docs, columns = set_aside(docs, "doc_id", "source", size=F.col(size) if isinstance(size, str) else size)
     rows = docs.withColumn("_order", F.xxhash64("doc_id", "size"))
     rows = with_running_totals(rows, ["source", "_order", "doc_id", "size"], {"at": "size"}, "mixture-rows")
     stats = rows.groupBy("source").agg(F.sum("size").cast("long").alias("source_size"), F.min("at").alias("_start"))
@@ -181,25 +185,28 @@ def mix_sources(
         .select("shard", "slot", "epoch", "at", (start - F.col("_first")).alias("first_word"), (end - start).alias("n_words"))
         .where("n_words > 0")
     )
-    return Mixture(sources, rows.drop("_start"), pieces)
+    return Mixture(sources, rows.drop("_start"), pieces, columns)
 
 
 def words_taken(mixture: Mixture) -> DataFrame:
-    """The mixed rows with ``source_size``, ``target`` and ``taken``, the words the mix takes from each."""
+    """The mixed rows with ``source_size``, ``target`` and ``taken``, the words the mix takes from each.
+
+    Columns of the rows with these names are replaced.
+    """
     taken = mixture.pieces.groupBy("at").agg(F.sum("n_words").alias("_taken")).withColumnRenamed("at", "_at")
     # A row of size 0 shares its place with the row after it.
     same_row = (F.col("at") == F.col("_at")) & (F.col("size") > 0)
     facts = broadcast_if_small(mixture.sources.select("source_no", "source_size", "target"))
+    own = [column for name, column in mixture.columns.items() if name not in ("source_size", "target", "taken")]
     return (
         mixture.rows.join(facts, "source_no")
         .join(taken, same_row, "left")
-        .withColumn("taken", F.coalesce("_taken", F.lit(0)).cast("long"))
-        .drop("source_no", "at", "_at", "_taken")
+        .select(*own, "source_size", "target", F.coalesce("_taken", F.lit(0)).cast("long").alias("taken"))
     )
 
 
-def mixed_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """The mix as documents with the columns of ``docs`` (doc_id, text, lang, source, n_chars).
+def mixed_documents(mixture: Mixture) -> DataFrame:
+    """The mix as documents, with the columns of those that were mixed, among them ``text``; ``n_chars`` follows the text.
 
     Each pass over a document gives one row with the words taken in it, white
     space between them kept; a pass that takes the whole text keeps it as it is.
@@ -207,7 +214,8 @@ def mixed_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
     pieces = mixture.pieces.groupBy("at", "epoch").agg(
         F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("_pieces"), F.sum("n_words").alias("_words")
     )
-    tokens = F.regexp_extract_all("text", F.lit(f"{SPACE}*{WORD}"), F.lit(0))
+    whole = F.col("rest.text")
+    tokens = F.regexp_extract_all(whole, F.lit(f"{SPACE}*{WORD}"), F.lit(0))
     cut = let(
         tokens,
         lambda all_words: F.array_join(
@@ -217,8 +225,7 @@ def mixed_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
             "",
         ),
     )
-    text = F.when(F.col("_words") == F.col("size"), F.col("text")).otherwise(F.ltrim(cut))
-    out = mixture.rows.where("size > 0").join(pieces, "at").withColumn("text", text)
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast("long"))
-    return out.select(*docs.columns)
+    text = F.when(F.col("_words") == F.col("size"), whole).otherwise(F.ltrim(cut))
+    columns = {**mixture.columns, "text": text.alias("text")}
+    out = mixture.rows.where("size > 0").join(pieces, "at").select(*columns.values())
+    return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in out.columns else out

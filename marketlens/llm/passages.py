@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.shingles import mixed
 from marketlens.llm.suffix_array import suffix_array
-from marketlens.llm.tables import small_batches
+from marketlens.llm.tables import set_aside, small_batches
 from marketlens.operators.joins import broadcast_if_small
 from marketlens.session import written_once
 
@@ -239,7 +239,13 @@ def _earliest(length: int):
     return earliest
 
 
-def _trimmed(content: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.DataFrame:
+def _whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """``gone`` without the bytes of UTF-8 characters that are gone in part."""
+    first = np.flatnonzero((data & 0xC0) != 0x80)
+    return np.repeat(np.logical_and.reduceat(gone, first), np.diff(np.append(first, len(data)))) if len(data) else gone
+
+
+def _trimmed(content: pd.Series, begins: pd.Series, ends: pd.Series, whole_characters: bool) -> pd.DataFrame:
     """Each text less its spans, which may overlap; a null text gives nulls."""
     out = []
     for data, begin, end in zip(content, begins, ends):
@@ -248,12 +254,14 @@ def _trimmed(content: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.DataF
             continue
         edges = np.bincount(begin, minlength=len(data) + 1) - np.bincount(end, minlength=len(data) + 1)
         gone = np.cumsum(edges)[:-1] > 0
+        if whole_characters:
+            gone = _whole_characters(np.frombuffer(data, dtype=np.uint8), gone)
         kept = np.frombuffer(data, dtype=np.uint8)[~gone].tobytes()
         out.append((kept, int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())))
     return pd.DataFrame(out, columns=["kept_bytes", "n_removed", "n_spans"]).astype({"n_removed": "Int64", "n_spans": "Int64"})
 
 
-def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeated_passages(docs: DataFrame, length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
     """``docs`` (doc_id, text and more) with ``kept_bytes, n_removed`` and ``n_spans``.
 
     ``kept_bytes`` is the UTF-8 text less every byte covered by a string of
@@ -261,9 +269,13 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFram
     ``doc_id``; strings are judged on the input, overlaps count, and none
     crosses documents. ``n_spans`` counts the removed stretches. A null text is
     empty. Rows that share an id don't affect each other, and rows with a null
-    id neither lose text nor make others lose it.
+    id neither lose text nor make others lose it. Equal strings may begin or end
+    inside a character; with ``whole_characters`` such a character stays, so that
+    what is kept is UTF-8. Columns of ``docs`` with the names of results are replaced.
     """
     spark = docs.sparkSession
+    results = ("kept_bytes", "n_removed", "n_spans")
+    docs, columns = set_aside(docs.drop(*results), "doc_id", "text")
     small_batches(spark)
     content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     rows = docs.withColumns({"text_id": F.xxhash64(content), "_size": F.length(content)})
@@ -307,11 +319,15 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFram
 
     found = rows.join(broadcast_if_small(spans), ["doc_id", "text_id"], "left")
     ends = [F.transform("spans", lambda span: span[side]) for side in ("from", "to")]
-    trimmed = F.pandas_udf(_trimmed, "kept_bytes binary, n_removed long, n_spans long")
+
+    @F.pandas_udf("kept_bytes binary, n_removed long, n_spans long")
+    def trimmed(content: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        return _trimmed(content, begins, ends, whole_characters)
+
     found = found.withColumn("_cut", trimmed(F.when(F.col("spans").isNotNull(), content), *ends))
     cut, copied = F.col("spans").isNotNull(), F.col("_copy")
     return found.select(
-        *docs.columns,
+        *columns.values(),
         F.when(cut, F.col("_cut.kept_bytes")).when(copied, F.lit(b"")).otherwise(content).alias("kept_bytes"),
         F.when(cut, F.col("_cut.n_removed")).when(copied, F.col("_size")).otherwise(0).cast("long").alias("n_removed"),
         F.when(cut, F.col("_cut.n_spans")).otherwise(copied.cast("long")).alias("n_spans"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import SPACE, let
+from marketlens.llm.tables import SPACE, let, set_aside
 from marketlens.operators.joins import broadcast_if_small
 from marketlens.session import written_once
 
@@ -75,8 +75,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words`` of the whole text.
 
     A word is a run of characters other than ASCII white space. A duplicate line
-    holds a word and equals an earlier line. All are 0 for a null text.
+    holds a word and equals an earlier line. All are 0 for a null text. Columns of ``docs`` with these names are replaced.
     """
+    docs = docs.drop("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     words = F.array_remove(F.split(_text(), f"{SPACE}+"), "")
     lines = F.filter(F.split(_text(), "\n"), lambda line: F.btrim(line, F.lit(ASCII_SPACE)) != "")
     counts = let(words, lambda w: F.struct(F.size(w).alias("words"), _repeated_words(w).alias("repeated")))
@@ -139,8 +140,10 @@ def measured_texts(docs: DataFrame) -> DataFrame:
 
     ``classes`` counts the characters of each class and ``common_words`` the
     common words of the text's language, or of all languages where ``lang`` is
-    null. The table is written, since both the references and the verdicts read it.
+    null. The table is written, since both the references and the verdicts read
+    it; until the verdicts, the other columns of ``docs`` wait in ``rest``.
     """
+    docs, _ = set_aside(docs, "lang", "text")
 
     def is_common(word: Column) -> Column:
         """Most words are longer than any common one, which spares looking through the list."""
@@ -219,7 +222,7 @@ def with_verdicts(measured: DataFrame, references: DataFrame) -> DataFrame:
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     nearest = lambda distance: F.array_min(F.transform("_references", distance))
     far = (F.col("class_distance") > MAX_CLASS_DISTANCE) | (F.col("word_distance") > MAX_WORD_DISTANCE)
-    return (
+    judged = (
         measured.join(broadcast_if_small(references), F.col("lang").eqNullSafe(F.col("_lang")), "left")
         .withColumn("base_failed", base_failed)
         .withColumn("class_distance", nearest(_class_distance))
@@ -227,3 +230,7 @@ def with_verdicts(measured: DataFrame, references: DataFrame) -> DataFrame:
         .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))
         .drop("classes", "common_words", "_lang", "_references")
     )
+    others = measured.schema["rest"].dataType
+    own = [c for c in judged.columns if c != "rest"]
+    names = [n for n in getattr(others, "names", []) if n not in own]
+    return judged.select(*[F.col("rest").getField(n).alias(n) for n in names], *own)

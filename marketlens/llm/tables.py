@@ -42,6 +42,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def set_aside(df: DataFrame, *used: str, **computed: Column) -> tuple[DataFrame, dict[str, Column]]:
+    """``df`` with the ``used`` columns and all others in one struct, ``rest``, where their names can't clash with an operator's.
+
+    ``computed`` columns are added under names of the operator's own. Also
+    returns, by name, the expressions that give back the columns of ``df`` as they were.
+    """
+    others = [c for c in df.columns if c not in used]
+    rest = F.struct(*[F.col(f"`{c}`") for c in others]) if others else F.lit(None).cast("int")
+    back = {c: F.col(c) if c in used else F.col("rest").getField(c).alias(c) for c in df.columns}
+    added = [value.alias(name) for name, value in computed.items()]
+    return df.select(*[c for c in df.columns if c in used], *added, rest.alias("rest")), back
+
+
 def with_running_totals(df: DataFrame, order: Sequence[str], totals: dict[str, str], name: str) -> DataFrame:
     """Add, for each ``output: column`` of ``totals``, the column's sum over all earlier rows.
 

@@ -212,7 +212,7 @@ def test_mixture_meets_targets(spark, empty):
 def test_mixed_texts_hold_the_words_taken(docs):
     sized = docs.withColumn("size", F.coalesce(F.size(F.split(F.trim("text"), r"\s+")), F.lit(0)).cast("long")).where("doc_id IN (4, 7, 8)")
     mixture = mixing.mix_sources(sized, block_words=16)
-    words = sum(len(r.text.split()) for r in mixing.mixed_documents(docs, mixture).collect())
+    words = sum(len(r.text.split()) for r in mixing.mixed_documents(mixture).collect())
     assert words == mixture.pieces.agg(F.sum("n_words")).first()[0]
 
 
@@ -225,7 +225,7 @@ def test_hilbert_curve_steps_to_neighbours():
 
 def test_shards_are_equal_and_gapless(docs, empty):
     dimensions = {"source": hilbert.text_rank("source"), "length": F.length("text")}
-    facts = docs.drop("shard")
+    facts = docs.withColumn("slot", F.lit("x"))
     slots: dict[int, list[int]] = {}
     for r in hilbert.hilbert_shards(facts, dimensions, 4, ["doc_id", "text"]).collect():
         slots.setdefault(r.shard, []).append(r.slot)
@@ -301,3 +301,33 @@ def test_held_out_accuracy(spark, sf001):
     model = quality_classifier.fit_quality(docs, labels.where(train))
     scored = quality_classifier.with_quality(docs, model).join(labels.where(~train), "doc_id")
     assert scored.agg(F.avg((F.col("label") == F.col("predicted")).cast("int"))).first()[0] > 0.95
+
+
+def test_columns_with_names_of_results_and_steps(docs):
+    """Extra columns keep their values, whatever operators call their own."""
+    names = ("spans", "_first", "text_id", "_size", "_copy", "_cut", "at", "source_no", "_words", "epoch", "_start", "size", "rest", "classes", "_lang")
+    extra = docs.drop("shard").withColumns({name: F.concat(F.lit(name), F.col("doc_id").cast("string")) for name in names})
+    mixture = mixing.mix_sources(extra, F.coalesce(F.length("text"), F.lit(0)).cast("long"), block_words=64)
+    measured = quality_rules.measured_texts(extra)
+    results = {
+        "passages": passages.without_repeated_passages(extra),
+        "mixed rows": mixing.words_taken(mixture),
+        "shards": hilbert.hilbert_shards(extra, {"length": F.length("text")}, 3, ["doc_id", "size"]),
+        "rules": quality_rules.with_verdicts(measured, quality_rules.language_references(measured)),
+    }
+    for label, found in results.items():
+        assert found.count() == docs.count(), label
+        changed = [F.col("doc_id").isNotNull() & ~F.col(f"`{n}`").eqNullSafe(F.concat(F.lit(n), F.col("doc_id").cast("string"))) for n in names]
+        assert found.where(F.array_contains(F.array(*changed), True)).count() == 0, label
+    assert set(names) <= set(mixing.mixed_documents(mixture).columns)
+
+
+def test_cuts_leave_whole_characters(spark):
+    """Two texts that differ in the second byte of their first and last letter: these letters stay."""
+    middle = "東京の天気は晴れです。" * 3
+    rows = [(1, f"é{middle}é"), (2, f"è{middle}è"), (3, None), (4, f"é{middle}é")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (bytes(r.kept_bytes).decode(), r.n_removed) for r in passages.without_repeated_passages(df, whole_characters=True).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("èè", len(middle.encode())), 3: ("", 0), 4: ("", len(rows[0][1].encode()))}
+    cut = {r.doc_id: r.n_removed for r in passages.without_repeated_passages(df).collect()}
+    assert cut[2] == len(middle.encode()) + 1
