@@ -15,6 +15,8 @@ import duckdb
 import pytest
 from pyspark.sql import Row, SparkSession
 
+from marketlens import schemas
+
 RAW_TABLES = ("messages", "campaigns", "shop_events", "first_purchases", "friends")
 
 os.environ["TZ"] = "UTC"
@@ -61,6 +63,12 @@ def odd() -> str:
     return os.path.join(data_root(), "odd")
 
 
+def raw_table(spark, name: str, rows: list[dict]):
+    """Raw rows of a table; columns that a row doesn't give are null, and row_ord is its place."""
+    schema = schemas.RAW[name]
+    return spark.createDataFrame([tuple({"row_ord": i, **row}.get(c) for c in schema.names) for i, row in enumerate(rows)], schema)
+
+
 def duck(raw_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -8,10 +8,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens import schemas
 from marketlens.model import ShopModel
 from marketlens.operators.intervals import latest_before
 from marketlens.plans import search, shopping
+from tests.conftest import raw_table
 
 START = dt.datetime(2023, 5, 1, tzinfo=dt.timezone.utc)
 
@@ -20,12 +20,6 @@ def at(days: float = 0, **more) -> dt.datetime:
     return START + dt.timedelta(days=days, **more)
 
 
-def table(spark, name: str, rows: list[dict]):
-    """Raw rows of a table; columns that a row doesn't give are null, and row_ord is its place."""
-    schema = schemas.RAW[name]
-    return spark.createDataFrame([tuple({"row_ord": i, **row}.get(c) for c in schema.names) for i, row in enumerate(rows)], schema)
-
-
 def test_latest_row_before(spark):
     asked = [("a", at(40)), ("a", at(30)), ("a", at(30, microseconds=1)), ("b", at(5)), ("c", at(1)), ("a", at(0, microseconds=-1)), (None, at(1))]
     known = [("a", at(0), "m2", 1), ("a", at(0), "m1", 2), ("a", at(9), "m0", 3), ("b", at(5), "m9", None), ("b", at(4), "m0", 5), (None, at(1), "m", 6)]
@@ -51,11 +45,11 @@ def test_revenue_goes_to_the_last_message(spark):
     }
     campaign = {"campaign_type": "bulk", "channel": "email", "started_at": at(-9), "is_test": False}
     model = ShopModel(
-        table(spark, "messages", [send(1, 1, 0), send(2, 2, 10), send(3, 3, 11), send(2, 1, 12)]),
-        table(spark, "campaigns", [{"id": i, **campaign} for i in (1, 2, 2)]),
-        table(spark, "shop_events", [buy(0, 1.0), buy(9, 2.0), buy(11, 4.0), buy(40, 8.0), buy(41, 16.0), buy(11, 32.0, user=7), buy(5, 64.0, event_type="view")]),
-        table(spark, "first_purchases", []),
-        table(spark, "friends", []),
+        raw_table(spark, "messages", [send(1, 1, 0), send(2, 2, 10), send(3, 3, 11), send(2, 1, 12)]),
+        raw_table(spark, "campaigns", [{"id": i, **campaign} for i in (1, 2, 2)]),
+        raw_table(spark, "shop_events", [buy(0, 1.0), buy(9, 2.0), buy(11, 4.0), buy(40, 8.0), buy(41, 16.0), buy(11, 32.0, user=7), buy(5, 64.0, event_type="view")]),
+        raw_table(spark, "first_purchases", []),
+        raw_table(spark, "friends", []),
     )
     found = {(r.campaign_id, r.campaign_type): (r.buyers, r.purchases, r.revenue) for r in shopping.campaign_revenue(model).collect()}
     # Campaign 3 isn't known, the second copy of m2 doesn't count, and day 41 is too late for all messages.
@@ -85,7 +79,7 @@ def test_carts_end_with_a_purchase_or_a_removal(spark):
         (1, 3, "cart", 0), (1, 3, "remove_from_cart", 5),
         (2, 3, "cart", 4), (2, 3, "view", 9), (2, 4, "view", 1), (2, 5, "purchase", 1),
     ]
-    events = table(spark, "shop_events", [{"user_id": u, "product_id": p, "event_type": k, "event_time": at(d)} for u, p, k, d in rows + rows])
+    events = raw_table(spark, "shop_events", [{"user_id": u, "product_id": p, "event_type": k, "event_time": at(d)} for u, p, k, d in rows + rows])
     found = shopping.abandoned_carts(SimpleNamespace(shop_events=events)).collect()
     assert {(r.user_id, r.product_id, r.carted_at) for r in found} == {(1, 1, at(2).replace(tzinfo=None)), (2, 3, at(4).replace(tzinfo=None))}
     assert len(found) == 2
