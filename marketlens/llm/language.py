@@ -102,7 +102,10 @@ def _presence_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fit_languages(
     labelled: DataFrame, per_language: int = 400, landmarks: int = 256, ridge: float = 1e-3
 ) -> LanguageModel:
-    """Fit on about ``per_language`` texts of each language of ``labelled`` (doc_id, text, lang).
+    """Fit on about ``per_language`` texts of every language of ``labelled`` (doc_id, text, lang).
+
+    With very many languages, fewer of each are taken (see ``class_sample``),
+    and there are two landmarks for each language at least.
 
     Executors reduce each sampled text to its n-gram flags (4 KB whatever its
     length), and only those reach the driver. Rows with a null text or language
@@ -121,11 +124,12 @@ def fit_languages(
         flags = np.unpackbits(block, axis=1).astype(np.float32)
         return flags / np.sqrt(flags.sum(axis=1, keepdims=True))
 
+    languages = tuple(sorted(rows["lang"].unique()))
+    landmarks = max(landmarks, 2 * len(languages))
     chosen = np.unique(np.linspace(0, len(rows) - 1, min(landmarks, len(rows))).astype(int))
     marks = normalized(packed[chosen])
     to_marks = np.concatenate([normalized(packed[i : i + 256]) @ marks.T for i in range(0, len(rows), 256)]).astype(float)
     among_marks = (marks @ marks.T).astype(float)
-    languages = tuple(sorted(rows["lang"].unique()))
     targets = (rows["lang"].to_numpy()[:, None] == np.array(languages, dtype=object)).astype(float)
     system = to_marks.T @ to_marks + ridge * len(rows) * among_marks + 1e-8 * len(rows) * np.eye(len(marks))
     alpha = np.linalg.solve(system, to_marks.T @ targets)

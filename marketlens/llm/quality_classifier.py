@@ -123,7 +123,7 @@ def fit_quality(
     small_batches(docs.sparkSession)
     usable = labels.where("label IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("label").alias("label"))
     base_rate = usable.agg(F.avg("label")).first()[0]
-    sample = class_sample(usable, "label", "doc_id", per_label, max_classes=2)
+    sample = class_sample(usable, "label", "doc_id", per_label)
     texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(sample), "doc_id")
     rows = texts.select("label", "text").mapInPandas(_vector_rows, "label int, vector binary").toPandas()
     if rows.empty:

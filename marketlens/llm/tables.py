@@ -81,13 +81,14 @@ def with_running_totals(df: DataFrame, order: Sequence[str], totals: dict[str, s
     )
 
 
-def class_sample(df: DataFrame, label: str, key: str, per_class: int, max_classes: int = 256) -> DataFrame:
-    """About ``per_class`` rows of each of the ``max_classes`` most frequent labels, to fit a model on.
+def class_sample(df: DataFrame, label: str, key: str, per_class: int, total: int = 100_000) -> DataFrame:
+    """About ``per_class`` rows of every label, to fit a model on; fewer of each where that would exceed ``total`` rows.
 
     Rows are chosen by a hash of ``key``, so reruns choose the same ones and no
     sort is needed; a class with fewer rows is taken whole.
     """
-    counts = df.groupBy(label).count().orderBy(F.desc("count"), label).limit(max_classes)
-    rates = counts.select(label, (F.lit(float(per_class)) / F.col("count")).alias("_rate"))
+    classes = F.count(F.lit(1)).over(Window.partitionBy())
+    wanted = F.least(F.lit(float(per_class)), F.lit(float(total)) / classes)
+    rates = df.groupBy(label).count().select(label, (wanted / F.col("count")).alias("_rate"))
     place = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return df.join(F.broadcast(rates), label).where(place < F.col("_rate")).drop("_rate")

@@ -331,3 +331,17 @@ def test_cuts_leave_whole_characters(spark):
     assert found == {1: (rows[0][1], 0), 2: ("èè", len(middle.encode())), 3: ("", 0), 4: ("", len(rows[0][1].encode()))}
     cut = {r.doc_id: r.n_removed for r in passages.without_repeated_passages(df).collect()}
     assert cut[2] == len(middle.encode()) + 1
+
+
+def test_every_language_is_learned(spark):
+    """Three hundred made-up languages, each with words of its own; the last text of each is predicted."""
+    rng = random.Random(8)
+    rows = []
+    for number in range(300):
+        words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(12)]
+        rows += [(5 * number + i, " ".join(rng.choices(words, k=60)), f"l{number}") for i in range(5)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_languages(df.where("doc_id % 5 < 4"))
+    assert len(model.languages) == 300
+    found = language.with_language(df.where("doc_id % 5 = 4"), model)
+    assert found.where("lang_pred = lang").count() >= 290
