@@ -4,10 +4,11 @@ A byte goes if it lies in a string of ``length`` bytes that also starts in a
 document with a smaller id. To spread this over a cluster, every such string
 is owned by the smallest hash among its 16-byte substrings. That depends on
 the string alone, so equal strings have one owner wherever they occur, and the
-neighbouring strings of a text that share an owner form a run. A repeated string
-reaches beyond its owner by half of its other bytes on one side at least, so
-runs whose owner has the same flank in no other document hold no repetition and
-go no further. The distinct runs of the others are brought together by owner.
+neighbouring strings of a text that share an owner form a run. Wherever a string
+has its owner, it covers one of four stretches around it, each shorter than the
+string by a quarter of its other bytes. Strings whose stretch no other document
+has don't repeat, and runs are cut to the others. What is left of the runs is
+brought together by owner, each text once.
 Where they first occur in different documents, a suffix array puts equal strings
 next to each other, and each string learns the smallest id it starts in.
 """
@@ -30,9 +31,12 @@ from marketlens.session import written_once
 
 LENGTH = 50
 GRAM = 16
-ANY_FLANK = 0xFFFFFFFF
+STRETCHES = 4
+ANY_STRETCH = -1
 #: Text whose runs meet in one bucket, in bytes.
 BUCKET_BYTES = 2_000_000
+#: Tasks that sort, at most. Each reads its owners one after the other, so its memory doesn't grow with its share.
+SORTING_TASKS = 10_000
 #: Bytes that are sorted in one suffix array, unless a single owner has more. Small arrays stay in a core's cache.
 ARRAY_BYTES = 4_000
 #: Runs handed back at once of those that need no sorting.
@@ -44,14 +48,14 @@ CROWDED = 2_000
 def owned_runs(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """Runs of strings of ``length`` bytes in ``data``, one a column.
 
-    Rows: owner, first start, number of starts, and 16-bit hashes of the bytes
-    left and right of the owner, packed in one number. A hash is 0 where the
-    text ends before the flank does. ``ANY_FLANK`` stands for all flanks where
-    an owner occurs several times in one run.
+    Rows: owner, 16-bit hashes of the stretches around the owner, packed in one
+    number, first start, number of starts, and place of the owner after the
+    first start. A hash is 0 where no string of the run covers the stretch.
+    ``ANY_STRETCH`` stands for all stretches where an owner occurs several
+    times in one run.
     """
     if len(data) < length:
-        return np.zeros((4, 0), np.int64)
-    size = len(data)
+        return np.zeros((5, 0), np.int64)
     grams, factor, width = data.astype(np.uint64) + np.uint64(1), 0x9E3779B97F4A7C15, 1
     while width < GRAM:
         grams = grams[:-width] * np.uint64(factor) + grams[width:]
@@ -64,59 +68,73 @@ def owned_runs(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
         width += step
     start = np.flatnonzero(np.concatenate([[True], smallest[1:] != smallest[:-1]]))
     count, owner = np.diff(np.append(start, len(smallest))), smallest[start]
-    at_owner = np.lib.stride_tricks.sliding_window_view(hashes, window)[start] == owner[:, None]
-    place = start + at_owner.argmax(axis=1)
-    side = (length - GRAM + 1) // 2
-
-    def flank(first: np.ndarray) -> np.ndarray:
-        """Hash of the ``side`` bytes from ``first`` on, by the two 16-byte substrings that cover them."""
-        inside = (first >= 0) & (first + side <= size)
-        first = np.where(inside, first, 0)
-        value = mixed(hashes[first] + np.uint64(3) * hashes[np.minimum(first + side - GRAM, len(hashes) - 1)])
-        return np.where(inside, (value % np.uint64(0xFFFE)).astype(np.int64) + 1, 0)
-
-    flanks = flank(place - side) << 16 | flank(place + GRAM)
+    # A hash below that of the run before has just come in at the end; the others are looked for.
+    place, several = start + window - 1, np.zeros(len(start), dtype=bool)
+    sought = np.flatnonzero(np.concatenate([[True], owner[1:] > smallest[start[1:] - 1]]))
+    at_owner = np.lib.stride_tricks.sliding_window_view(hashes, window)[start[sought]] == owner[sought, None]
+    place[sought] = start[sought] + at_owner.argmax(axis=1)
+    several[sought] = at_owner.sum(axis=1) > 1
     # A run that outlives its first owner goes on with another copy of it.
-    several = (at_owner.sum(axis=1) > 1) | (start + count - 1 > place)
-    return np.stack([owner.view(np.int64), start, count, np.where(several, ANY_FLANK, flanks)])
+    several |= start + count - 1 > place
+
+    stretches = np.zeros(len(start), dtype=np.uint64)
+    for part in range(STRETCHES):
+        # Strings with ``least`` to ``most`` bytes before their owner all cover the bytes from ``first`` to ``end``.
+        least, most = _bytes_before(part, window)
+        first, end = place - least, place + length - most
+        covered = (first >= start) & (place - most < start + count)
+        first, last = np.where(covered, first, 0), np.where(covered, end, GRAM) - GRAM
+        value = hashes[last]
+        for offset in range(0, length - most + least - GRAM, GRAM):
+            value = mixed(value * np.uint64(3) + hashes[np.minimum(first + offset, last)])
+        stretches = stretches << np.uint64(16) | np.where(covered, value % np.uint64(0xFFFE) + np.uint64(1), np.uint64(0))
+    # 48 bits tell owners apart well enough; strings are compared in full later.
+    owner = (owner >> np.uint64(16)).view(np.int64)
+    return np.stack([owner, np.where(several, ANY_STRETCH, stretches.view(np.int64)), start, count, place - start])
+
+
+def _bytes_before(part: int | np.ndarray, window: int) -> tuple:
+    """Fewest and most bytes before the owner in the strings that cover a stretch."""
+    return part * window // STRETCHES, (part + 1) * window // STRETCHES - 1
 
 
 def _planes(numbers: np.ndarray) -> bytes:
-    """Three rows of numbers, stored as all their first bytes, all their second bytes and so on; zeros then compress well."""
+    """Rows of numbers, stored as all their first bytes, all their second bytes and so on; zeros then compress well."""
     return numbers.reshape(-1, 1).view(np.uint8).T.tobytes()
 
 
-def _from_planes(data: bytes, kind: type) -> np.ndarray:
+def _from_planes(data: bytes, kind: type, rows: int) -> np.ndarray:
     planes = np.frombuffer(data, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).reshape(3, -1)
+    return np.ascontiguousarray(planes.T).view(kind).reshape(rows, -1)
 
 
 def _offers(buckets: int, length: int):
     """Runs of each batch as packed columns by bucket of their owner.
 
-    A run found with equal flanks in several documents of a batch is known to
+    A run found with equal stretches in several documents of a batch is known to
     repeat: it is only passed on, spread over all buckets, and two witnesses from
     different documents go to its owner's bucket, so that a run of either document
     meets another one there. A frequent passage thus sends little to any one place.
     """
 
     def home(keys: np.ndarray) -> np.ndarray:
-        return ((keys.view(np.uint64) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        return (keys >> 16) * buckets >> 32
 
     def offer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = [np.zeros((6, 0), np.int64)]
-            for doc_id, text_id, text in zip(batch["doc_id"], batch["text_id"], batch["text"]):
+            parts = [np.zeros((7, 0), np.int64)]
+            for doc_id, variant, text in zip(batch["doc_id"], batch["variant"], batch["text"]):
                 found = owned_runs(np.frombuffer(text, dtype=np.uint8), length)
-                same = np.full((2, found.shape[1]), [[doc_id], [text_id]], dtype=np.int64)
+                same = np.full((2, found.shape[1]), [[doc_id], [variant]], dtype=np.int64)
                 parts.append(np.concatenate([found[:1], same, found[1:]]))
             runs = np.concatenate(parts, axis=1)
-            known = _in_several(runs[0], runs[5], runs[1])
+            known = _in_several(runs[0], runs[3], runs[1])
             witness = _witnesses(runs[:, known])
             runs = np.concatenate([runs, witness], axis=1)
+            runs[3, : len(known)][known] = 0
             known = np.concatenate([known, np.zeros(witness.shape[1], dtype=bool)])
-            spread = mixed((runs[1] * 1_000_003 + runs[3]).view(np.uint64)).view(np.int64)
-            group = np.where(known, home(spread), home(np.ascontiguousarray(runs[0]))) * 2 + known
+            spread = (mixed((runs[1] * 1_000_003 + runs[4]).view(np.uint64)) >> np.uint64(16)).view(np.int64)
+            group = home(np.where(known, spread, runs[0])) * 2 + known
             order = np.argsort(group, kind="stable")
             heads = np.flatnonzero(np.diff(group[order], prepend=-1))
             groups = np.split(order, heads)[1:]
@@ -124,8 +142,8 @@ def _offers(buckets: int, length: int):
                 {
                     "bucket": group[order][heads] // 2,
                     "known": group[order][heads] % 2 == 1,
-                    "wide": [_planes(runs[:3, g]) for g in groups],
-                    "narrow": [_planes(runs[3:, g].astype(np.uint32)) for g in groups],
+                    "wide": [_planes(runs[:4, g]) for g in groups],
+                    "narrow": [_planes(runs[4:, g].astype(np.uint32)) for g in groups],
                 }
             )
 
@@ -133,44 +151,59 @@ def _offers(buckets: int, length: int):
 
 
 def _witnesses(runs: np.ndarray) -> np.ndarray:
-    """For each owner and flanks, a run of the smallest and one of the largest document, without starts."""
-    runs = runs[:, np.lexsort((runs[1], runs[5], runs[0]))]
-    new = (runs[0, 1:] != runs[0, :-1]) | (runs[5, 1:] != runs[5, :-1])
+    """For each owner and stretches, a run of the smallest and one of the largest document, without starts."""
+    runs = runs[:, np.lexsort((runs[1], runs[3], runs[0]))]
+    new = (runs[0, 1:] != runs[0, :-1]) | (runs[3, 1:] != runs[3, :-1])
     edge = np.ones(min(runs.shape[1], 1), dtype=bool)
     witness = runs[:, np.concatenate([edge, new]) | np.concatenate([new, edge])]
-    witness[4] = 0
+    witness[5] = 0
     return witness
 
 
-def _in_several(owner: np.ndarray, flank: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
-    """Whether each (owner, flank) occurs in several documents."""
-    order = np.lexsort((doc_id, flank, owner))
-    owner, flank, doc_id = owner[order], flank[order], doc_id[order]
-    new = (owner[1:] != owner[:-1]) | (flank[1:] != flank[:-1])
-    heads = np.flatnonzero(np.concatenate([[True], new])) if len(order) else np.zeros(0, np.int64)
+def _in_several(owner: np.ndarray, stretch: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
+    """Whether each (owner, stretch) occurs in several documents; by a hash of both, so rarely one too many."""
+    key = mixed(mixed(owner.view(np.uint64)) + stretch.view(np.uint64))
+    order = np.argsort(key)
+    key, doc_id = key[order], doc_id[order]
+    heads = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(order) else np.zeros(0, np.int64)
     sizes = np.diff(np.append(heads, len(order)))
-    out = np.empty(len(order), dtype=bool)
-    out[order] = np.repeat(doc_id[heads] != doc_id[heads + sizes - 1], sizes)
+    out = np.zeros(len(order), dtype=bool)
+    if len(order):
+        out[order] = np.repeat(np.minimum.reduceat(doc_id, heads) != np.maximum.reduceat(doc_id, heads), sizes)
     return out
 
 
-def _shared(group: pd.DataFrame) -> pd.DataFrame:
-    """Runs of a bucket that have their owner and a flank in common with another document."""
+def _shared(length: int):
+    """Runs of a bucket, cut to the strings that have their owner and a stretch around it in common with another document."""
+    window = length - GRAM + 1
 
     def unpacked(rows: pd.DataFrame) -> np.ndarray:
-        wide = [_from_planes(x, np.int64) for x in rows["wide"]]
-        narrow = [_from_planes(x, np.uint32) for x in rows["narrow"]]
+        wide = [_from_planes(x, np.int64, 4) for x in rows["wide"]]
+        narrow = [_from_planes(x, np.uint32, 3) for x in rows["narrow"]]
         if not wide:
-            return np.zeros((6, 0), np.int64)
+            return np.zeros((7, 0), np.int64)
         return np.concatenate([np.concatenate(wide, axis=1), np.concatenate(narrow, axis=1).astype(np.int64)])
 
-    runs = unpacked(group[~group["known"]])
-    owner, doc_id, flanks = runs[0], runs[1], runs[5]
-    left, right = flanks >> 16, flanks & 0xFFFF
-    several = np.isin(owner, owner[flanks == ANY_FLANK]) & _in_several(owner, np.zeros_like(owner), doc_id)
-    keep = several | (left > 0) & _in_several(owner, left, doc_id) | (right > 0) & _in_several(owner, right, doc_id)
-    runs = np.concatenate([runs[:, keep & (runs[4] > 0)], unpacked(group[group["known"]])], axis=1)
-    return pd.DataFrame(dict(zip(("owner", "doc_id", "text_id", "start", "starts"), runs[:5])))
+    def shared(group: pd.DataFrame) -> pd.DataFrame:
+        runs = unpacked(group[~group["known"]])
+        runs = runs[:, _in_several(runs[0], np.zeros_like(runs[0]), runs[1])]
+        owner, doc_id, _, stretches, start, starts, place = runs
+        whole = np.isin(owner, owner[stretches == ANY_STRETCH])
+        common = np.zeros((STRETCHES, len(owner)), dtype=bool)
+        for part in range(STRETCHES):
+            stretch = stretches >> 16 * (STRETCHES - 1 - part) & 0xFFFF
+            among = np.flatnonzero(stretch)
+            common[part, among] = _in_several(owner[among], stretch[among], doc_id[among])
+        least, _ = _bytes_before(common.argmax(axis=0), window)
+        _, most = _bytes_before(STRETCHES - 1 - common[::-1].argmax(axis=0), window)
+        skipped = np.where(whole, 0, np.maximum(place - most, 0))
+        left = np.where(whole, starts, np.minimum(place - least + 1, starts)) - skipped
+        keep = (whole | common.any(axis=0)) & (starts > 0)
+        runs[4], runs[5] = start + skipped, left
+        runs = np.concatenate([runs[:, keep], unpacked(group[group["known"]])], axis=1)
+        return pd.DataFrame(dict(zip(("owner", "doc_id", "variant", "start", "starts"), runs[[0, 1, 2, 4, 5]])))
+
+    return shared
 
 
 def _earliest(length: int):
@@ -279,23 +312,33 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH, whole_chara
     small_batches(spark)
     content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     rows = docs.withColumns({"text_id": F.xxhash64(content), "_size": F.length(content)})
+    keys = written_once(rows.where("doc_id IS NOT NULL").select("doc_id", "text_id", "_size"), "text-keys")
     # A text that occurs several times is searched once; its later copies go as a whole.
-    sizes = rows.where((F.col("_size") >= length) & F.col("doc_id").isNotNull()).groupBy("text_id", "_size")
+    sizes = keys.where(F.col("_size") >= length).groupBy("text_id", "_size")
     sizes = written_once(sizes.agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")), "text-copies")
     copies = broadcast_if_small(sizes.where("_first < _last").drop("_last"))
-    rows = rows.join(copies, ["text_id", "_size"], "left").withColumn("_copy", F.coalesce(F.col("_first") < F.col("doc_id"), F.lit(False)))
+    # Rows are told apart by their id and, where one id has several texts, by the text.
+    texts = keys.groupBy("doc_id").agg(F.min("text_id").alias("_main"), F.max("text_id").alias("_other"))
+    texts = broadcast_if_small(written_once(texts.where("_main < _other").drop("_other"), "texts-of-one-id"))
+    rows = rows.join(copies, ["text_id", "_size"], "left").join(texts, "doc_id", "left")
+    rows = rows.withColumns(
+        {
+            "_copy": F.coalesce(F.col("_first") < F.col("doc_id"), F.lit(False)),
+            "variant": F.when(F.col("text_id") != F.col("_main"), F.col("text_id")).otherwise(0),
+        }
+    )
     usable = rows.where((F.col("_size") >= length) & F.col("doc_id").isNotNull() & ~F.col("_copy"))
-    usable = usable.select("doc_id", "text_id", content.alias("content"))
+    usable = usable.select("doc_id", "variant", content.alias("content"))
     buckets = max(1, -(-(sizes.agg(F.sum("_size")).first()[0] or 0) // BUCKET_BYTES))
     offers = usable.withColumnRenamed("content", "text").mapInPandas(_offers(buckets, length), "bucket int, known boolean, wide binary, narrow binary")
-    run_schema = "owner long, doc_id long, text_id long, start long, starts long"
-    runs = offers.groupBy("bucket").applyInPandas(_shared, run_schema)
-    by_text = runs.groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("owner", "start", "starts")).alias("runs"))
+    run_schema = "owner long, doc_id long, variant long, start long, starts long"
+    runs = offers.groupBy("bucket").applyInPandas(_shared(length), run_schema)
+    by_text = runs.groupBy("doc_id", "variant").agg(F.collect_list(F.struct("owner", "start", "starts")).alias("runs"))
     cut = F.substring(F.col("content"), F.col("start").cast("int") + 1, (F.col("starts") + (length - 1)).cast("int"))
     runs = (
-        usable.join(by_text, ["doc_id", "text_id"])
-        .select("doc_id", "text_id", "content", F.inline("runs"))
-        .select("owner", "doc_id", "text_id", "start", cut.alias("run"))
+        usable.join(by_text, ["doc_id", "variant"])
+        .select("doc_id", "variant", "content", F.inline("runs"))
+        .select("owner", "doc_id", "variant", "start", cut.alias("run"))
         .withColumn("run_id", F.xxhash64("run"))
     )
     runs = written_once(runs, "passage-runs")
@@ -304,7 +347,7 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH, whole_chara
     crowded = broadcast_if_small(written_once(crowded.withColumnRenamed("count", "_runs"), "crowded-owners"))
     marked = written_once(distinct.join(crowded, "owner", "left"), "distinct-runs")
     # Sorting costs far more than its few bytes suggest, so the number of tasks follows the text.
-    gathered = marked.where("_runs IS NULL").drop("_runs").repartition(buckets, "owner").sortWithinPartitions("owner")
+    gathered = marked.where("_runs IS NULL").drop("_runs").repartition(min(buckets, SORTING_TASKS), "owner").sortWithinPartitions("owner")
     earliest = gathered.mapInPandas(_earliest(length), "owner long, run_id long, from long, to long, first long")
     single = marked.where("_runs IS NOT NULL").withColumn("from", F.explode(F.sequence(F.lit(0), F.length("run") - length)))
     single = single.withColumn("string", F.expr(f"substring(run, from + 1, {length})"))
@@ -314,10 +357,10 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH, whole_chara
     earliest = earliest.unionByName(single)
     spans = runs.drop("run").join(earliest, ["owner", "run_id"]).where(F.col("first") < F.col("doc_id"))
     span = F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
-    spans = spans.groupBy("doc_id", "text_id").agg(F.collect_list(span).alias("spans"))
+    spans = spans.groupBy("doc_id", "variant").agg(F.collect_list(span).alias("spans"))
     spans = written_once(spans, "repeated-spans")
 
-    found = rows.join(broadcast_if_small(spans), ["doc_id", "text_id"], "left")
+    found = rows.join(spans, ["doc_id", "variant"], "left")
     ends = [F.transform("spans", lambda span: span[side]) for side in ("from", "to")]
 
     @F.pandas_udf("kept_bytes binary, n_removed long, n_spans long")

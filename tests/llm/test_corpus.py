@@ -114,6 +114,21 @@ def test_passages_quoted_again_in_part(spark):
     assert Counter((r.doc_id, r.text, r.n_removed) for r in found) == removed_by_brute_force(rows)
 
 
+def test_passages_barely_long_enough_and_ids_of_several_texts(spark):
+    """Three texts share 47 to 56 bytes at their start, end or middle; every fifth id has two texts."""
+    rng = random.Random(13)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    rows = []
+    for i in range(0, 1500, 3):
+        shared = letters(rng.randint(47, 56))
+        around = lambda: letters(rng.choice([0, 3, 20, 60]))
+        rows += [(i + j - (i % 5 == 0 and j == 2), around() + shared + around()) for j in range(3)]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    found = passages.without_repeated_passages(df).collect()
+    assert Counter((r.doc_id, r.text, r.n_removed) for r in found) == removed_by_brute_force(rows)
+
+
 def test_near_duplicates_equal_brute_force(spark, empty):
     rng = random.Random(4)
     texts = [None, "", "one two"]
