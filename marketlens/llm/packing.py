@@ -1,10 +1,11 @@
 """Packing of documents into training sequences, mixed by deficit round-robin.
 
 Each source is a queue of documents. In every round a source may send as many
-tokens as its share of one sequence; what it can't use, because its next
-document is longer, it keeps for later rounds. A document therefore leaves in
-the round in which its source's allowance reaches the document's end, which
-follows from its place in the queue alone. Ranges of rounds are packed
+tokens as its target share of one sequence; what it can't use, because its next
+document is longer, it keeps for later rounds. The others split the share of a
+queue that has run empty by their targets. A document therefore leaves in the
+round in which its source's allowance reaches the document's end, which follows
+from its place in the queue and the sizes of the queues alone. Ranges of rounds are packed
 independently, with every deficit carried over from the range before, and the
 documents of a range, in order of departure, are cut into full sequences.
 """
@@ -12,12 +13,14 @@ documents of a range, in order of departure, are cut into full sequences.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.tables import small_batches
@@ -29,6 +32,9 @@ SEQUENCE_TOKENS = 2048
 #: Rounds, each of about one sequence, that one task packs together.
 ROUNDS_PER_RANGE = 2048
 
+#: Share that sources without a target have together where the targets leave them less.
+LEAST_SHARE = 1e-6
+
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids_crc32 long, ids binary"
 
 
@@ -87,14 +93,38 @@ def _pack(dtype: np.dtype, sequence_tokens: int, ids_per_range: int):
     return pack
 
 
+def _shares(totals: DataFrame, targets: Mapping[str | None, float]) -> tuple[Column, list[tuple[float, float]]]:
+    """A source's share of each sequence, from its ``source`` and ``total``; and all shares with the tokens they are for.
+
+    Sources without a target count as one there, since their queues run empty together.
+    """
+    if any(not share > 0 for share in targets.values()) or sum(targets.values()) > 1 + 1e-9:
+        raise ValueError("targets must be above 0 and add up to 1 at most")
+    target = F.lit(None).cast("double")
+    for source, share in targets.items():
+        target = F.when(F.col("source").eqNullSafe(F.lit(source)), F.lit(float(share))).otherwise(target)
+    named = {r.source: r.total for r in totals.where(target.isNotNull()).collect()}
+    rest = totals.where(target.isNull()).agg(F.sum("total")).first()[0] or 0
+    left = max(1 - sum(targets.values()), LEAST_SHARE)
+    queues = [(float(share), float(named.get(source, 0))) for source, share in targets.items()] + [(left, float(rest))]
+    return F.coalesce(target, F.col("total") * F.lit(left / max(rest, 1))), queues
+
+
 def pack_sources(
     docs: DataFrame,
     definition: str,
     end_id: int = 1,
     sequence_tokens: int = SEQUENCE_TOKENS,
     rounds_per_range: int = ROUNDS_PER_RANGE,
+    targets: Mapping[str | None, float] | None = None,
 ) -> DataFrame:
-    """Pack all ``docs`` (doc_id, source, text) into sequences that follow the sources' token shares.
+    """Pack all ``docs`` (doc_id, source, text) into sequences that each hold the sources in target proportions.
+
+    ``targets`` gives sources their share of the tokens. Sources without one
+    split what is left by their sizes; if that is nothing, they follow when the
+    others have run out. So without targets every source has its own share of
+    the input. No document is left out or repeated: once a source has run out,
+    the others fill its place in proportion to their shares.
 
     ``definition`` is the content of a tokenizer file. Each document is its ids
     and then ``end_id``; a null text has only that one. One row per piece:
@@ -109,16 +139,18 @@ def pack_sources(
     name = F.struct("source")
     sums = written_once(tokens.groupBy("source", "part").agg(F.sum("tokens").alias("n")), "queue-parts")
     totals = sums.groupBy("source").agg(F.sum("n").alias("total"))
-    everything = sums.agg(F.sum("n")).first()[0] or 1
-    quantum = F.col("total") / F.lit(float(everything)) * sequence_tokens
+    share, queues = _shares(totals, targets or {})
     earlier = "coalesce(sum(n) over (partition by source order by part rows between unbounded preceding and 1 preceding), 0)"
     starts = sums.select(name.alias("_source"), F.col("part").alias("_part"), F.expr(earlier).alias("_first"))
-    totals = totals.select(name.alias("_name"), quantum.alias("_quantum"))
+    totals = totals.select(name.alias("_name"), share.alias("_share"))
     starts = starts.join(broadcast_if_small(totals), F.col("_source") == F.col("_name"))
     queued = tokens.join(
         broadcast_if_small(starts, 100_000), (F.col("part") == F.col("_part")) & (name == F.col("_source"))
     ).withColumn("end", F.col("_first") + F.col("before") + F.col("tokens"))
-    queued = queued.withColumn("round", F.ceil(F.col("end") / F.col("_quantum")).cast("long"))
+    # Tokens that would have been sent by then if no queue ever ran empty, and those that all queues really send.
+    sent = F.col("end") / F.col("_share")
+    sent = reduce(add, [F.least(sent * F.lit(share), F.lit(size)) for share, size in queues])
+    queued = queued.withColumn("round", F.ceil(sent / sequence_tokens).cast("long"))
     ranges = queued.select(
         F.expr(f"round div {rounds_per_range}").alias("range"), "round", "source", "end", "doc_id", "tokens", "ids"
     )

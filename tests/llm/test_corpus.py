@@ -209,6 +209,49 @@ def test_packing_covers_every_token(docs, empty, definition):
     assert packing.pack_sources(empty, definition).count() == 0
 
 
+def leaving_order(pieces: list) -> list[int]:
+    return list(dict.fromkeys(p.doc_id for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset))))
+
+
+def test_packing_equals_round_robin(spark, definition):
+    rng = random.Random(3)
+    rows = [(i, prose(i, rng.choice([3, 20, 150])), rng.choice("aab")) for i in range(120)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1)
+    pieces = packing.pack_sources(df, definition, sequence_tokens=64, rounds_per_range=10**6).collect()
+    size = {p.doc_id: p.doc_tokens for p in pieces}
+    queues = {name: [i for i, _, source in rows if source == name] for name in "ab"}
+    total = {name: sum(size[i] for i in queue) for name, queue in queues.items()}
+    allowance, expected = dict.fromkeys("ab", 0.0), []
+    while any(queues.values()):
+        for name, queue in queues.items():
+            allowance[name] += 64 * total[name] / sum(total.values())
+            while queue and size[queue[0]] <= allowance[name] + 1e-6:
+                allowance[name] -= size[queue[0]]
+                expected.append(queue.pop(0))
+    assert leaving_order(pieces) == expected
+
+
+def test_packing_to_target_proportions(spark, definition):
+    """Equal sources at 60, 30 and 10 percent; when the first has run out, the others go on at 3 to 1."""
+    rows = [(i, prose(i, 12), ["a", "b", None][i % 3]) for i in range(1800)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    source = {i: name for i, _, name in rows}
+    pieces = packing.pack_sources(df, definition, sequence_tokens=128, rounds_per_range=7, targets={"a": 0.6, "b": 0.3}).collect()
+    assert sum(p.length for p in pieces) == sum({p.doc_id: p.doc_tokens for p in pieces}.values())
+    order = [source[i] for i in leaving_order(pieces)]
+    assert len(order) == len(rows)
+    end = len(order) - order[::-1].index("a")
+    for begin in range(0, end - 200, 100):
+        part = Counter(order[begin : begin + 200])
+        assert abs(part["a"] - 120) <= 12 and abs(part["b"] - 60) <= 12
+    after = Counter(order[end : end + 300])
+    assert abs(after["b"] - 225) <= 12
+    with pytest.raises(ValueError):
+        packing.pack_sources(df, definition, targets={"a": 0.6, "b": 0.6})
+    last = packing.pack_sources(df, definition, sequence_tokens=128, targets={"a": 0.5, "b": 0.5}).collect()
+    assert {source[i] for i in leaving_order(last)[-590:]} == {None}
+
+
 def test_mixture_meets_targets(spark, empty):
     rows = [(i, s, n) for i, (s, n) in enumerate([("a", 900), ("a", 0), ("b", 40), ("c", 3000), (None, 500), ("c", 1)] * 5)]
     df = spark.createDataFrame(rows, "doc_id long, source string, size long")
