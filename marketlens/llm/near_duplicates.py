@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.shingles import mixed, shingle_set
 from marketlens.llm.tables import small_batches
+from marketlens.llm.worker_memory import remember_for
 from marketlens.operators.graph import connected_components
 from marketlens.operators.joins import broadcast_if_small
 from marketlens.session import written_once
@@ -59,6 +60,7 @@ def index_keys(signatures: np.ndarray) -> np.ndarray:
 
 def _sketches(shingle_words: int):
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        remember_for("shingles")
         for batch in batches:
             sets = [shingle_set(text, shingle_words) for text in batch["text"]]
             signatures = np.array([signature(s) if len(s) else np.zeros(POSITIONS, np.uint64) for s in sets])

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.shingles import mixed
 from marketlens.llm.suffix_array import suffix_array
 from marketlens.llm.tables import set_aside, small_batches
+from marketlens.llm.worker_memory import remember_for
 from marketlens.operators.joins import broadcast_if_small
 from marketlens.session import written_once
 
@@ -33,6 +34,8 @@ LENGTH = 50
 GRAM = 16
 STRETCHES = 4
 ANY_STRETCH = -1
+#: Strings whose runs are looked for at once, so that a very long text needs little memory beside itself.
+BLOCK = 1 << 17
 #: Text whose runs meet in one bucket, in bytes.
 BUCKET_BYTES = 2_000_000
 #: Tasks that sort, at most. Each reads its owners one after the other, so its memory doesn't grow with its share.
@@ -46,6 +49,16 @@ CROWDED = 2_000
 
 
 def owned_runs(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
+    """``_block_runs`` of the whole of ``data``; a run may be split where a block ends."""
+    found = []
+    for begin in range(0, max(len(data) - length + 1, 1), BLOCK):
+        runs = _block_runs(data[begin : begin + BLOCK + length - 1], length)
+        runs[2] += begin
+        found.append(runs)
+    return np.concatenate(found, axis=1)
+
+
+def _block_runs(data: np.ndarray, length: int) -> np.ndarray:
     """Runs of strings of ``length`` bytes in ``data``, one a column.
 
     Rows: owner, 16-bit hashes of the stretches around the owner, packed in one
@@ -121,6 +134,7 @@ def _offers(buckets: int, length: int):
         return (keys >> 16) * buckets >> 32
 
     def offer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        remember_for("passages")
         for batch in batches:
             parts = [np.zeros((7, 0), np.int64)]
             for doc_id, variant, text in zip(batch["doc_id"], batch["variant"], batch["text"]):

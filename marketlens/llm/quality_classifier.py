@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.tables import class_sample, small_batches
+from marketlens.llm.worker_memory import remember_for
 
 FORMS = 1024
 TERMS = FORMS + 3
 ROWS_PER_PRODUCT = 128
 REMEMBERED_WORDS = 300_000
 
-_form_of: dict[str, int] = {}
 _CLASSES = ((re.compile(r"[^\W\d_]+"), "a"), (re.compile(r"\d+"), "0"), (re.compile(r"(.)\1+"), r"\1"))
 
 
@@ -103,6 +103,7 @@ class QualityModel:
 
 def _vector_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
+        remember_for("written forms", _forms.clear)
         yield pd.DataFrame({"label": batch["label"], "vector": [term_vector(t).tobytes() for t in batch["text"]]})
 
 
@@ -150,6 +151,7 @@ def with_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
+        remember_for("written forms", _forms.clear)
         return pd.Series(shared.value.score(texts))
 
     kept = [c for c in docs.columns if c not in ("score", "predicted")]

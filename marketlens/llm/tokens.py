@@ -13,6 +13,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
+from marketlens.llm.worker_memory import remember_for
+
 REMEMBERED_PARTS = 400_000
 
 #: Letters, then ASCII signs up to the end: the two sides are encoded independently.
@@ -72,7 +74,10 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, parts)) + np.array([end_id], dtype=self.dtype).tobytes()
 
 
-@lru_cache(maxsize=1)
+_encoder = lru_cache(maxsize=1)(WordEncoder)
+
+
 def word_encoder(definition: str) -> WordEncoder:
     """The worker's encoder for a tokenizer, shared by the tasks that it runs."""
-    return WordEncoder(definition)
+    remember_for("token ids", _encoder.cache_clear)
+    return _encoder(definition)
