@@ -129,6 +129,20 @@ def test_passages_barely_long_enough_and_ids_of_several_texts(spark):
     assert Counter((r.doc_id, r.text, r.n_removed) for r in found) == removed_by_brute_force(rows)
 
 
+def test_passages_of_very_long_texts(spark):
+    """Two long texts share short passages around every place where a block of the search ends."""
+    rng = random.Random(14)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    first, second = letters(300_000), letters(300_000)
+    for end in (passages.BLOCK, 2 * passages.BLOCK):
+        for place in range(end - 700, end + 700, 130):
+            size = rng.randint(49, 90)
+            second = second[:place] + first[place - 31 : place - 31 + size] + second[place + size :]
+    rows = [(1, first), (2, second), (3, second[100_000:180_000])]
+    found = passages.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.text, r.n_removed) for r in found) == removed_by_brute_force(rows)
+
+
 def test_near_duplicates_equal_brute_force(spark, empty):
     rng = random.Random(4)
     texts = [None, "", "one two"]
