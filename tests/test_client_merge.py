@@ -25,3 +25,15 @@ def test_merge_resumes_after_a_stop(spark, sf0001, tmp_path):
     clients.merge_in_batches(spark, model.messages, model.first_purchases, root, size)
     found = clients.clients_view(clients.read_state(spark, root))
     assert_same_rows(spark_rows(found), spark_rows(model.client_registry), "clients after a restart")
+
+
+def test_a_long_history_is_applied_in_few_steps(spark, sf0001, tmp_path):
+    model, root = ShopModel.from_dir(spark, sf0001), str(tmp_path)
+    top = model.messages.agg(F.max("row_ord")).first()[0]
+    assert clients.merge_in_batches(spark, model.messages, model.first_purchases, root, batch_rows=3) == top // 3 + 1
+    assert clients.last_applied(spark, root) == top // 3
+    assert len(list(tmp_path.glob("batch-*"))) <= clients.CATCH_UP_STEPS
+    found = clients.clients_view(clients.read_state(spark, root))
+    assert_same_rows(spark_rows(found), spark_rows(model.client_registry), "clients of a long history")
+    clients.merge_in_batches(spark, model.messages, model.first_purchases, root, batch_rows=3)
+    assert len(list(tmp_path.glob("batch-*"))) <= clients.CATCH_UP_STEPS
