@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,3 +112,14 @@ def test_rows_are_numbered_without_gaps(spark, tmp_path):
     rows = spark.range(5000).select((F.col("id") * 37 % 5000 * 3 - 100).alias("line")).repartition(7)
     found = dense_index(rows, ["line"], "number", start=0, bucket_width=64).orderBy("line").collect()
     assert [r.number for r in found] == list(range(5000))
+
+
+def test_comparison_moves_digests_not_rows(spark):
+    schema = "id int, at timestamp, text string, parts array<struct<a:string,b:string>>"
+    at = lambda micros: dt.datetime(2023, 5, 1, 12, 0, 0, micros)
+    built = [(1, at(1), None, [("x", None)]), (1, at(1), None, [("x", None)]), (2, at(1), "", []), (3, None, "n", None)]
+    back = [(1, at(1), None, [("x", None)]), (1, at(2), None, [(None, "x")]), (2, at(1), None, []), (3, None, "n", None)]
+    found = jobs.compare(spark.createDataFrame(built, schema), spark.createDataFrame(back, schema))
+    assert found.first().asDict() == {"rows_written": 4, "rows_read": 4, "mismatched": 4}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(" in plan and "hashpartitioning(id#" not in plan
