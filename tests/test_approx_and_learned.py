@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens import reports
 from marketlens.model import ShopModel
-from marketlens.plans import affinity
+from marketlens.plans import affinity, learn
 from marketlens.plans.campaigns import campaign_sends
 from marketlens.plans.reference_sql import reference_queries
 from marketlens.plans.timing import run_time_stats
@@ -176,3 +176,11 @@ def test_run_time_stats_summarises_runs(spark):
     r = df.collect()[0]
     assert (r.query, r.engine, r.runs, r.min, r.max) == ("q", "spark", 3, 1.0, 3.0)
     assert math.isclose(r.mean, 2.0) and math.isclose(r.stddev, 1.0)
+
+
+def test_propensity_examples_are_built_once(spark, sf0001, monkeypatch):
+    written = []
+    keep = learn.materialized
+    monkeypatch.setattr(learn, "materialized", lambda df, name: written.append(name) or keep(df, name))
+    assert reports.purchase_propensity(spark, sf0001).columns == ["message_id", "label", "probability"]
+    assert written == ["propensity-examples"]
