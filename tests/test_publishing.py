@@ -123,3 +123,12 @@ def test_comparison_moves_digests_not_rows(spark):
     assert found.first().asDict() == {"rows_written": 4, "rows_read": 4, "mismatched": 4}
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(" in plan and "hashpartitioning(id#" not in plan
+
+
+def test_written_tables_are_compared_without_moving_rows(spark, tmp_path):
+    """Equal files are recognised by what was noted while writing; other files are matched row by row."""
+    built = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "a int, b string")
+    for rows, expected in ((built, (3, 3, 0)), (built.where("a = 1"), (3, 2, 1)), (built.limit(0), (3, 0, 3))):
+        written = jobs.Noted(built, ("a",))
+        written.rows.write.mode("overwrite").parquet(f"{tmp_path}/written")
+        assert written.compared(rows.withColumn("a", F.col("a").cast("string"))) == expected
