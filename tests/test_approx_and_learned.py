@@ -5,6 +5,7 @@ schemas read with pyarrow, and accuracy on held-out rows."""
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -19,7 +20,7 @@ from marketlens.plans.campaigns import campaign_sends
 from marketlens.plans.reference_sql import reference_queries
 from marketlens.plans.timing import run_time_stats
 from tests.conftest import RAW_TABLES
-from tests.conftest import duck
+from tests.conftest import duck, norm
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -184,3 +185,15 @@ def test_propensity_examples_are_built_once(spark, sf0001, monkeypatch):
     monkeypatch.setattr(learn, "materialized", lambda df, name: written.append(name) or keep(df, name))
     assert reports.purchase_propensity(spark, sf0001).columns == ["message_id", "label", "probability"]
     assert written == ["propensity-examples"]
+
+
+def test_more_events_make_more_parts(spark, sf0001, monkeypatch):
+    events = ShopModel.from_dir(spark, sf0001).event_documents.select(*affinity.EVENTS).cache()
+    learned, users = affinity.learn_affinity(events), events.select("user_id")
+    whole = affinity.likely_products(events, learned, users)
+    monkeypatch.setattr(affinity, "PART_EVENTS", events.count() // 20)
+    parts = affinity.likely_products(events, learned, users)
+    plan = parts._jdf.queryExecution().executedPlan().toString()
+    found = [int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\), REPARTITION_BY_NUM", plan)]
+    assert len(found) >= 2 and min(found) >= 20
+    assert sorted(map(norm, parts.collect()), key=str) == sorted(map(norm, whole.collect()), key=str)
