@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from marketlens import schemas
 from marketlens.functions.text_values import parse_value
+from marketlens.plans.profile import column_contents
 from marketlens.sources.csv_exports import read_export, read_exports, spans_lines
 
 UTC = dt.timezone.utc
@@ -59,6 +60,32 @@ def test_times_are_utc_unless_they_say_otherwise(spark):
     assert {r.text: r["at"] for r in found} == {text: micros(at) for text, at in texts.items()}
 
 
+def test_zones_in_any_spelling(spark):
+    texts = ["2023-05-01 10:20:30", "2023-05-01T10:20:30Z", "2023-05-01 10:20:30 UTC", "2023-05-01 10:20:30 GMT ", "2023-05-01 12:20:30+0200", "2023-05-01 08:20:30.0-02:00"]
+    df = spark.createDataFrame([(v,) for v in texts], "text string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        found = df.select("text", F.unix_seconds(parse_value(F.col("text"), T.TimestampType())).alias("at")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert {r.text: r["at"] for r in found} == dict.fromkeys(texts, int(dt.datetime(2023, 5, 1, 10, 20, 30, tzinfo=UTC).timestamp()))
+
+
+def test_column_contents_compare_values_in_their_own_type(spark):
+    """Numbers and times are counted without being written as text; 0.0 and -0.0 are one value."""
+    at = dt.datetime(2023, 5, 1)
+    rows = [(0.0, 7, 7, at, "a"), (-0.0, None, 8, at, "A"), (1.5, 7, 9, None, None)]
+    df = spark.createDataFrame(rows, "price double, user_id int, product_id bigint, event_time timestamp, brand string")
+    found = column_contents(df, "events")
+    assert "as string" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.column_name: tuple(r)[2:] for r in found.collect()} == {
+        "price": ("double", 3, 0, 2), "user_id": ("int", 3, 1, 1), "product_id": ("bigint", 3, 0, 3),
+        "event_time": ("timestamp", 3, 1, 1), "brand": ("string", 3, 1, 2),
+    }
+    assert {tuple(r)[3:] for r in column_contents(df.where("false"), "events").collect()} == {(0, 0, 0)}
+
+
 def write_csv(path, header, rows) -> None:
     """A file as Python's csv module writes it: None is an empty field, empty text is quoted."""
     with open(path, "w", newline="", encoding="utf-8") as file:
